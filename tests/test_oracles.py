@@ -6,6 +6,8 @@ import pytest
 
 from loanlake.plans import features as fq
 from loanlake.plans import profiling as pq
+from loanlake.plans import quality as qq
+from loanlake.plans import rates as rq
 
 from conftest import assert_same_rows, duck
 
@@ -35,10 +37,22 @@ CASES = {
     "one_hot_levels": (fq.one_hot_levels, fq.ONE_HOT_LEVELS_SQL),
     "residual_nulls": (fq.residual_nulls, fq.RESIDUAL_NULLS_SQL),
     "flag_value_counts": (fq.flag_value_counts, fq.FLAG_VALUE_COUNTS_SQL),
+    "duplicate_rows_report": (qq.duplicate_rows_report, qq.DUPLICATE_ROWS_REPORT_SQL),
+    "domain_rule_violations": (qq.domain_rule_violations, qq.DOMAIN_RULE_VIOLATIONS_SQL),
+    "category_text_variants": (qq.category_text_variants, qq.CATEGORY_TEXT_VARIANTS_SQL),
+    "top_employer_titles": (qq.top_employer_titles, qq.TOP_EMPLOYER_TITLES_SQL),
+    "orphan_loan_references": (qq.orphan_loan_references, qq.ORPHAN_LOAN_REFERENCES_SQL),
+    "late_arrival_report": (qq.late_arrival_report, qq.LATE_ARRIVAL_REPORT_SQL),
+    "status_mix_by_extract": (qq.status_mix_by_extract, qq.STATUS_MIX_BY_EXTRACT_SQL),
+    "default_rate_by_grade": (rq.default_rate_by_grade, rq.DEFAULT_RATE_BY_GRADE_SQL),
+    "default_rate_by_purpose": (rq.default_rate_by_purpose, rq.DEFAULT_RATE_BY_PURPOSE_SQL),
+    "default_rate_by_state": (rq.default_rate_by_state, rq.DEFAULT_RATE_BY_STATE_SQL),
+    "vintage_default_rates": (rq.vintage_default_rates, rq.VINTAGE_DEFAULT_RATES_SQL),
+    "dti_quartiles_by_grade": (rq.dti_quartiles_by_grade, rq.DTI_QUARTILES_BY_GRADE_SQL),
 }
 
 ORDERED = {"null_summary", "status_value_counts", "joint_income_listing", "label_mapping",
-           "shape_report"}
+           "shape_report", "top_employer_titles"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
