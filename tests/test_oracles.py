@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from loanlake.plans import features as fq
+from loanlake.plans import bureau as bq
+from loanlake.plans import loss as lq
 from loanlake.plans import profiling as pq
+from loanlake.plans import servicing as sq
 from loanlake.plans import quality as qq
 from loanlake.plans import rates as rq
 
@@ -49,6 +52,20 @@ CASES = {
     "default_rate_by_state": (rq.default_rate_by_state, rq.DEFAULT_RATE_BY_STATE_SQL),
     "vintage_default_rates": (rq.vintage_default_rates, rq.VINTAGE_DEFAULT_RATES_SQL),
     "dti_quartiles_by_grade": (rq.dti_quartiles_by_grade, rq.DTI_QUARTILES_BY_GRADE_SQL),
+    "status_event_dedupe": (sq.status_event_dedupe, sq.STATUS_EVENT_DEDUPE_SQL),
+    "loan_status_as_of": (sq.loan_status_as_of, sq.LOAN_STATUS_AS_OF_SQL),
+    "roll_rate_matrix": (sq.roll_rate_matrix, sq.ROLL_RATE_MATRIX_SQL),
+    "first_default_event": (sq.first_default_event, sq.FIRST_DEFAULT_EVENT_SQL),
+    "evaluate_bureau_scores": (bq.evaluate_bureau_scores, bq.EVALUATE_BUREAU_SCORES_SQL),
+    "auc_by_model_version": (bq.auc_by_model_version, bq.AUC_BY_MODEL_VERSION_SQL),
+    "ks_statistic": (bq.ks_statistic, bq.KS_STATISTIC_SQL),
+    "calibration_by_band": (bq.calibration_by_band, bq.CALIBRATION_BY_BAND_SQL),
+    "score_decile_table": (bq.score_decile_table, bq.SCORE_DECILE_TABLE_SQL),
+    "threshold_sweep": (bq.threshold_sweep, bq.THRESHOLD_SWEEP_SQL),
+    "score_drift_psi": (bq.score_drift_psi, bq.SCORE_DRIFT_PSI_SQL),
+    "exposure_latest": (lq.exposure_latest, lq.EXPOSURE_LATEST_SQL),
+    "expected_loss_by_loan": (lq.expected_loss_by_loan, lq.EXPECTED_LOSS_BY_LOAN_SQL),
+    "expected_loss_by_grade": (lq.expected_loss_by_grade, lq.EXPECTED_LOSS_BY_GRADE_SQL),
 }
 
 ORDERED = {"null_summary", "status_value_counts", "joint_income_listing", "label_mapping",
