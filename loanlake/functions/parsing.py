@@ -57,7 +57,7 @@ def is_boolean_text(c: Column) -> Column:
 
 
 def is_date_text(c: Column) -> Column:
-    return c.rlike(DATE_TEXT) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return c.rlike(DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def parses_as(c: Column, dtype: str) -> Column:
@@ -79,7 +79,7 @@ def typed_value(c: Column, dtype: str) -> Column:
     if dtype == "boolean":
         return F.when(c.isin(*TRUE_TEXTS), F.lit(True)).when(c.isin(*FALSE_TEXTS), F.lit(False))
     if dtype == "timestamp":
-        return F.when(is_date_text(c), utc_midnight(F.try_to_date(c, F.lit("yyyy-MM-dd"))))
+        return F.when(is_date_text(c), utc_midnight(F.try_to_date(c, "yyyy-MM-dd")))
     return c.cast("string")
 
 
