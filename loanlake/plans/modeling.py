@@ -35,7 +35,7 @@ def split_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
                             DEFAULT_FOREST.seed, DEFAULT_FOREST.test_share)
 
 
-def stratified_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_labelled_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 80/20 split of the labelled cohort by class, repeatable from the seed."""
     return split_cohort(spark, tables_dir).select("loan_id", "default", "split")
 
@@ -133,12 +133,16 @@ def probability_of_default(scored: DataFrame) -> DataFrame:
     return scored.withColumn("pd", pd).withColumn("predicted", (F.col("pd") > 0.5).cast("int"))
 
 
-def score_loans(model: PipelineModel, loans: DataFrame) -> DataFrame:
-    """Score raw loans with a saved pipeline: loan_id, pd and predicted class.
+def score_loans(model: PipelineModel, loans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score raw loans with a saved pipeline: loan_id, `keep` columns, pd and predicted class.
 
-    pd ranks loans by risk; it is not a calibrated 12-month probability.
+    The cleaning stage drops columns such as the extract and load times, so
+    `keep` columns travel through the pipeline under side names.  pd ranks
+    loans by risk; it is not a calibrated 12-month probability.
     """
-    return probability_of_default(model.transform(loans)).select("loan_id", "pd", "predicted")
+    carried = loans.select("*", *[F.col(c).alias(f"__keep_{c}") for c in keep])
+    scored = probability_of_default(model.transform(carried))
+    return scored.select("loan_id", *[F.col(f"__keep_{c}").alias(c) for c in keep], "pd", "predicted")
 
 
 def score_open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
