@@ -51,10 +51,12 @@ def classify_lines(lines: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
     headers = file_headers(lines, columns)
     data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$"))
     joined = data.join(headers, "file_name", "left")
-    fields = parse_fields(F.col("line"))
-    parsed = joined.select("file_name", "line_no", "line", "header_fields",
-                           F.size(fields).alias("__n"),
-                           *[_field(fields, n).alias(n) for n, _ in columns])
+    # Split each line once; the per-column lookups below read the array.
+    split = joined.withColumn("__fields", parse_fields(F.col("line")))
+    fields = F.col("__fields")
+    parsed = split.select("file_name", "line_no", "line", "header_fields",
+                          F.size(fields).alias("__n"),
+                          *[_field(fields, n).alias(n) for n, _ in columns])
     bad_value = F.lit(False)
     for n, t in columns:
         if t in NUMERIC_OR_DATE:
@@ -67,12 +69,16 @@ def classify_lines(lines: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
                          *[n for n, _ in columns])
 
 
+def typed_columns(columns=EXTRACT_COLUMNS) -> list[Column]:
+    """Each extract column's text converted to its loan-book type."""
+    return [typed_value(F.col(n), t).alias(n) for n, t in columns]
+
+
 def typed_records(classified: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
     """Accepted lines as typed extract records keyed by (source_file, source_line)."""
     accepted = classified.where(F.col("reason").isNull())
     return accepted.select(F.col("file_name").alias("source_file"),
-                           F.col("line_no").alias("source_line"),
-                           *[typed_value(F.col(n), t).alias(n) for n, t in columns])
+                           F.col("line_no").alias("source_line"), *typed_columns(columns))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

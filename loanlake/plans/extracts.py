@@ -26,12 +26,11 @@ def ingest_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """
     spark = lines.sparkSession
     classified = ex.classify_lines(lines)
-    typed = ex.typed_records(classified)
     staged = classified.select(
         F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"),
         "line", "reason",
-        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"))
-    staged = staged.join(typed, ["source_file", "source_line"], "left")
+        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        *ex.typed_columns())
     if os.path.exists(output.replace("file:", "")):
         seen = spark.read.parquet(output).select("source_file", "source_line")
         staged = staged.join(seen, ["source_file", "source_line"], "left_anti")

@@ -118,16 +118,18 @@ def category_cardinality_check(spark: SparkSession, tables_dir: str, limit: int
                                rsd: float = 0.01) -> DataFrame:
     """Estimated distinct texts per string column, and whether they exceed `limit`.
 
-    HyperLogLog++ sketches with a 1% standard error keep the estimate within
-    5% of the true count in bounded memory per column, whatever the table size.
+    The text columns are unpivoted to (column, value) pairs and one
+    HyperLogLog++ sketch per column is kept by a grouped aggregate: bounded
+    memory per column whatever the table size, and a 1% standard error keeps
+    the estimate within 5% of the true count.
     """
     book = current(spark, tables_dir)
     cols = [c for c in TEXT_COLUMNS if c in book.columns]
-    row = book.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("approx_distinct"))
-               for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*structs))).withColumn(
-        "over_limit", F.col("approx_distinct") > F.lit(limit))
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]
+    pairs = book.select(F.inline(F.array(*structs)))
+    return (pairs.groupBy("column_name")
+                 .agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+                 .withColumn("over_limit", F.col("approx_distinct") > F.lit(limit)))
 
 
 def normalized_text(c) -> object:
