@@ -31,11 +31,22 @@ def file_headers(lines: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
         "file_name", split_csv_line(F.col("line")).alias("__header"))
     names = F.transform("__header", lambda f: F.regexp_replace(
         F.regexp_replace(f, r'^"(.*)"$', "$1"), '""', '"'))
+    types = F.create_map(*[x for n, t in columns for x in (F.lit(n), F.lit(t))])
     return headers.select(
         "file_name", names.alias("header"), F.size("__header").alias("header_fields"),
+        F.transform(names, lambda n: F.coalesce(F.try_element_at(types, n), F.lit("string")))
+        .alias("header_types"),
         *[F.array_position(names, n).cast("int").alias(_position_col(n)) for n, _ in columns])
 
 
+def _valid_as(value: Column, dtype: Column) -> Column:
+    """True when a text is null or a valid literal of the type named by `dtype`."""
+    check = F.lit(True)
+    for t in reversed(NUMERIC_OR_DATE):
+        check = F.when(dtype == F.lit(t), parses_as(value, t)).otherwise(check)
+    return check
+
+
 def _field(fields: Column, name: str) -> Column:
     pos = F.col(_position_col(name))
     return F.when(pos > 0, F.try_element_at(fields, pos))
@@ -54,13 +65,13 @@ def classify_lines(lines: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
     # Split each line once; the per-column lookups below read the array.
     split = joined.withColumn("__fields", parse_fields(F.col("line")))
     fields = F.col("__fields")
-    parsed = split.select("file_name", "line_no", "line", "header_fields",
-                          F.size(fields).alias("__n"),
+    parsed = split.select("file_name", "line_no", "line", "header_fields", "__fields",
+                          "header_types", F.size(fields).alias("__n"),
                           *[_field(fields, n).alias(n) for n, _ in columns])
-    bad_value = F.lit(False)
-    for n, t in columns:
-        if t in NUMERIC_OR_DATE:
-            bad_value = bad_value | ~parses_as(F.col(n), t)
+    # One pass over the fields, each checked against its header column's type, so
+    # the split line is referenced once here even where a filter inlines it.
+    bad_value = F.exists(F.arrays_zip(F.col("__fields").alias("v"), F.col("header_types").alias("t")),
+                         lambda x: ~_valid_as(x["v"], x["t"]))
     count_off = F.col("header_fields").isNull() | (F.col("__n") != F.col("header_fields"))
     reason = (F.when(count_off, F.lit("field_count"))
                .when(F.col("loan_id").isNull(), F.lit("missing_key"))
