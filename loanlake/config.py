@@ -192,6 +192,9 @@ class ForestConfig:
     min_instances_per_node: int = 1
     subsampling_rate: float = 1.0
     train_partitions: int = 8
+    # Memory for node statistics per pass: more nodes split per pass over the data.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 DEFAULT_FEATURES = FeatureConfig()

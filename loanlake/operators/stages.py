@@ -70,9 +70,9 @@ class CategoricalEncoder(Estimator, _EncoderParams, DefaultParamsReadable, Defau
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "CategoricalEncoderModel":
-        levels = feat.fit_levels(dataset, self.getOrDefault(self.nominalCols),
-                                 self.getOrDefault(self.maxLevels))
-        medians = feat.fit_medians(dataset, self.getOrDefault(self.medianCols))
+        levels, medians = feat.fit_levels_and_medians(
+            dataset, self.getOrDefault(self.nominalCols), self.getOrDefault(self.medianCols),
+            self.getOrDefault(self.maxLevels))
         model = CategoricalEncoderModel(state=feat.state_to_json(levels, medians))
         return self._copyValues(model)
 

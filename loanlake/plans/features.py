@@ -262,17 +262,30 @@ def featured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_feature_model(cohort).transform(cohort)
 
 
-def build_featured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole feature job: raw loans to a labelled, null-free numeric table on disk.
+def write_featured_table(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
+    """Build the featured table and write it; returns (path, fitted encoder).
 
-    Runs the steps in order, checks the gates, writes the table as Parquet in
-    the job folder and returns it as read back.
+    The labelled cohort is checkpointed once, so fitting levels and medians
+    and writing the table read it instead of recomputing the current book.
     """
+    from loanlake.operators.stages import fit_feature_model
     from loanlake.sources.files import write_featured
-    featured = featured_table(spark, tables_dir)
+    cohort = labelled(spark, tables_dir).checkpoint(eager=True)
+    encoder = fit_feature_model(cohort)
+    featured = encoder.transform(cohort)
     gates.require_columns(featured, [CFG.label])
     path = work_dir(spark, "featured_loans")
-    write_featured(featured, path)
+    write_featured(featured, path, fmt)
+    return path, encoder
+
+
+def build_featured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole feature job: raw loans to a labelled, null-free numeric table on disk.
+
+    Runs the steps in order, writes the table as Parquet in the job folder and
+    returns it as read back.
+    """
+    path, _ = write_featured_table(spark, tables_dir)
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +24,7 @@ from loanlake.functions.columns import exact_in, round_half_even
 from loanlake.operators import gates
 from loanlake.operators import metrics as m
 from loanlake.operators.split import balanced_weights, features_per_split, stratified_split
-from loanlake.operators.stages import FeatureAssembler, LoanCleaner, fit_feature_model
+from loanlake.operators.stages import FeatureAssembler, LoanCleaner
 from loanlake.plans.common import current, labelled, work_dir
 from loanlake.sources.files import load_model, save_model
 
@@ -85,15 +85,18 @@ def train_forest(featured: DataFrame, encoder, model_path: str,
     train = balanced_weights(split.where(F.col("split") == "train"), CFG.label, "weight")
     train = train.repartition(forest.train_partitions, CFG.key).sortWithinPartitions(CFG.key)
     assembler = FeatureAssembler(inputCols=features, outputCol="features")
+    # The forest makes several passes before it caches its own sample; give it
+    # checkpointed vectors so those passes do not repeat the shuffle and sort.
+    vectors = assembler.transform(train).select("features", CFG.label, "weight").checkpoint(eager=True)
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=CFG.label, weightCol="weight",
         numTrees=forest.num_trees, maxDepth=forest.max_depth, maxBins=forest.max_bins,
         impurity="gini", bootstrap=True, subsamplingRate=forest.subsampling_rate,
         minInstancesPerNode=forest.min_instances_per_node,
+        maxMemoryInMB=forest.max_memory_mb, cacheNodeIds=forest.cache_node_ids,
         featureSubsetStrategy=features_per_split(len(features)), seed=forest.seed)
-    fitted = Pipeline(stages=[assembler, rf]).fit(train)
-    scoring = PipelineModel(stages=[LoanCleaner(labelAndFilter=False), encoder,
-                                    fitted.stages[0], fitted.stages[1]])
+    fitted = rf.fit(vectors)
+    scoring = PipelineModel(stages=[LoanCleaner(labelAndFilter=False), encoder, assembler, fitted])
     save_model(scoring, model_path)
     test_rows = split.where(F.col("split") == "test").drop("split")
     return TrainedModel(scoring, test_rows, split_report(split), features, model_path)
@@ -114,10 +117,9 @@ def train_default_model_job(spark: SparkSession, tables_dir: str,
     path = _model_folder(spark, tables_dir)
     if path in _TRAINED:
         return _TRAINED[path]
-    cohort = labelled(spark, tables_dir)
-    encoder = fit_feature_model(cohort)
-    featured = encoder.transform(cohort)
-    trained = train_forest(featured, encoder, path, forest)
+    from loanlake.plans.features import write_featured_table
+    featured_path, encoder = write_featured_table(spark, tables_dir)
+    trained = train_forest(spark.read.parquet(featured_path), encoder, path, forest)
     _TRAINED[path] = trained
     return trained
 
