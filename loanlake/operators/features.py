@@ -162,15 +162,14 @@ def fit_levels_and_medians(df: DataFrame, nominal: Sequence[str], median_cols: S
     median_cols = [c for c in median_cols if c in df.columns]
     if not nominal and not median_cols:
         return {}, {}
-    first = df.agg(*[F.approx_count_distinct(quoted(c), 0.05).alias(f"d{i}")
-                     for i, c in enumerate(nominal)],
-                   *[F.median(nan_to_null(quoted(c).cast("double"))).alias(f"m{i}")
-                     for i, c in enumerate(median_cols)]).first()
-    too_many = [c for i, c in enumerate(nominal) if first[f"d{i}"] > max_levels]
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode in {too_many}; limit {max_levels}")
-    medians = {c: first[f"m{i}"] for i, c in enumerate(median_cols)}
     levels = {}
+    if nominal:
+        first = df.agg(*[F.approx_count_distinct(quoted(c), 0.05).alias(f"d{i}")
+                         for i, c in enumerate(nominal)]).first()
+        too_many = [c for i, c in enumerate(nominal) if first[f"d{i}"] > max_levels]
+        if too_many:
+            raise ValueError(f"too many levels to one-hot encode in {too_many}; limit {max_levels}")
+    medians = fit_medians(df, median_cols)
     if nominal:
         row = df.agg(*[F.sort_array(F.collect_set(quoted(c))).alias(f"l{i}")
                        for i, c in enumerate(nominal)]).first()
@@ -179,13 +178,22 @@ def fit_levels_and_medians(df: DataFrame, nominal: Sequence[str], median_cols: S
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians of the present (non-null, non-NaN) values of each column."""
+    """Exact medians of the present (non-null, non-NaN) values of each column.
+
+    The middle value, or the mean of the two middle values on an even count;
+    computed by `exact_quantiles`, so only one number per column reaches the
+    driver and no task holds a whole column.
+    """
+    from loanlake.operators.quantiles import exact_quantiles
     columns = [c for c in columns if c in df.columns]
     if not columns:
         return {}
-    row = df.agg(*[F.median(nan_to_null(quoted(c).cast("double"))).alias(f"m{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+    structs = [F.struct(F.lit(c).alias("column_name"),
+                        nan_to_null(quoted(c).cast("double")).alias("v")) for c in columns]
+    pairs = df.select(F.inline(F.array(*structs)))
+    rows = exact_quantiles(pairs, "v", [0.5], ["column_name"], ["median"]).collect()
+    found = {r["column_name"]: r["median"] for r in rows}
+    return {c: found.get(c) for c in columns}
 
 
 def one_hot_names(levels: Mapping[str, Sequence[str]]) -> list[tuple[str, str, str]]:

@@ -79,31 +79,29 @@ def describe_numeric(df: DataFrame, exclude: Sequence[str] = ("loan_id",),
                      exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
-    Statistics skip null and NaN.  Quartiles interpolate linearly between the
-    closest ranks (position 1 + p(n - 1)).  `exact=False` switches to
-    bounded-memory approximate quartiles for very large, continuous columns.
+    Statistics skip null and NaN.  Columns are unpivoted to (column, value)
+    pairs so one grouped aggregate covers them all.  Exact quartiles
+    interpolate linearly between the closest ranks (position 1 + p(n - 1)) and
+    are computed by `exact_quantiles`, which never holds a column in one
+    buffer; `exact=False` uses bounded approximate sketches instead.
     """
+    from loanlake.operators.quantiles import exact_quantiles
     cols = numeric_columns(df, exclude)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for i, c in enumerate(cols):
-        v = clean(df, c).cast("double")
-        q = F.percentile(v, probs) if exact else F.percentile_approx(v, probs, accuracy)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 q.alias(f"q{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"),
-                        F.col(f"n{i}").alias("count"),
-                        F.col(f"a{i}").alias("mean"),
-                        F.col(f"s{i}").alias("std"),
-                        F.col(f"lo{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("p25"),
-                        F.col(f"q{i}")[1].alias("p50"),
-                        F.col(f"q{i}")[2].alias("p75"),
-                        F.col(f"hi{i}").alias("max"))
-               for i, c in enumerate(cols)]
-    return _unpivot(row, structs)
+    structs = [F.struct(F.lit(c).alias("column_name"), clean(df, c).cast("double").alias("v"))
+               for c in cols]
+    pairs = df.select(F.inline(F.array(*structs)))
+    stats = pairs.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    if exact:
+        quart = exact_quantiles(pairs, "v", [0.25, 0.5, 0.75], ["column_name"], ["p25", "p50", "p75"])
+    else:
+        q = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        quart = pairs.groupBy("column_name").agg(q.alias("q")).select(
+            "column_name", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+            F.col("q")[2].alias("p75"))
+    return stats.join(quart.select("column_name", "p25", "p50", "p75"), "column_name").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:

@@ -83,7 +83,17 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], values: Sequenc
         "*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"__loc_{v}") for v in values])
     # Without groups the offsets hold one row per partition, a proven bound, so
     # they are broadcast; with groups the planner sizes the join at run time.
-    joined = local.join(offsets if groups else F.broadcast(offsets), [*groups, _PART])
+    joined = join_on(local, offsets if groups else F.broadcast(offsets), [*groups, _PART])
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"__off_{v}") + F.col(f"__loc_{v}")).alias(f"{prefix}{v}") for v in values])
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where a null key matches a null key; keys appear once."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])

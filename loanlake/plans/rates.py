@@ -93,13 +93,10 @@ FROM v GROUP BY issue_date"""
 
 def dti_quartiles_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact, interpolated debt-to-income quartiles per grade of the cohort."""
-    cohort = known_outcomes(spark, tables_dir)
-    dti = nan_to_null(F.col("debt_to_income"))
-    q = F.percentile(dti, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (cohort.groupBy("grade")
-                  .agg(F.count(dti).alias("n"), q.alias("q"))
-                  .select("grade", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                          F.col("q")[2].alias("p75")))
+    from loanlake.operators.quantiles import exact_quantiles
+    cohort = known_outcomes(spark, tables_dir).select(
+        "grade", nan_to_null(F.col("debt_to_income")).alias("dti"))
+    return exact_quantiles(cohort, "dti", [0.25, 0.5, 0.75], ["grade"], ["p25", "p50", "p75"])
 
 
 DTI_QUARTILES_BY_GRADE_SQL = f"""WITH {COHORT_CTE},
