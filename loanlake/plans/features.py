@@ -289,6 +289,17 @@ def build_featured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_featured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The featured table written as headed CSV, read back with inferred types and the gates.
+
+    CSV is the exchange format of the single-machine tools; the round trip
+    keeps every value, with booleans and integers typed again on read.
+    """
+    from loanlake.sources.files import read_featured
+    path, _ = write_featured_table(spark, tables_dir, fmt="csv")
+    return read_featured(spark, path, fmt="csv", label=CFG.label)
+
+
 def require_label_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate report on the labelled cohort: is the default label present?"""
     cohort = labelled(spark, tables_dir)

@@ -183,3 +183,11 @@ def model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
+
+
+def save_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the scoring pipeline, then list the stages of the reloaded copy."""
+    trained = train_default_model_job(spark, tables_dir)
+    reloaded = load_model(trained.path)
+    rows = [(i + 1, type(stage).__name__, stage.uid) for i, stage in enumerate(reloaded.stages)]
+    return spark.createDataFrame(rows, "position int, stage string, uid string")

@@ -104,6 +104,15 @@ SELECT loan_status, count(*) AS count FROM current_book WHERE loan_status IS NOT
 GROUP BY loan_status ORDER BY count DESC, loan_status"""
 
 
+def raw_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per exact status text over the raw loan book feed, largest first."""
+    return profile.value_counts(tables(spark, tables_dir).loan_book, "loan_status")
+
+
+RAW_STATUS_COUNTS_SQL = """SELECT loan_status, count(*) AS count FROM loan_book
+WHERE loan_status IS NOT NULL GROUP BY loan_status ORDER BY count DESC, loan_status"""
+
+
 def cohort_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delinquency signals per known-outcome status."""
     return profile.cohort_signals(known_outcomes(spark, tables_dir))

@@ -75,3 +75,17 @@ def test_feature_importance_ranks_all_features(spark, trained):
     imp = mq.model_feature_importance(spark, tables_dir).collect()
     assert len(imp) == len(trained.features)
     assert abs(sum(r.importance for r in imp) - 1.0) < 1e-6
+
+
+def test_featured_csv_round_trip(spark):
+    from loanlake.plans import features as fq
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    back = fq.read_featured_loans(spark, tables_dir)
+    path, _ = fq.write_featured_table(spark, tables_dir)
+    parquet = spark.read.parquet(path)
+    assert back.count() == parquet.count()
+    assert [c for c, _ in back.dtypes] == parquet.columns
+    bools = [c for c, t in parquet.dtypes if t == "boolean"]
+    assert all(dict(back.dtypes)[c] == "boolean" for c in bools)
+    cast = back.select(*[F.col(c).cast(t).alias(c) for c, t in parquet.dtypes])
+    assert cast.exceptAll(parquet).count() == 0
