@@ -188,10 +188,10 @@ def profile_loan_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs the null profile, joint audit, numeric statistics, status counts,
     outcome signals and joint-income listing over one current book, and
     returns them stacked as (section, item, metric, value) rows so a single
-    table holds the profile.  All sections read the same current-book plan, so
-    identical scans and shuffles are shared through exchange reuse.
+    table holds the profile.  The current book is checkpointed once, so the
+    six sections read it instead of each re-reducing the whole feed.
     """
-    book = current(spark, tables_dir)
+    book = current(spark, tables_dir).checkpoint(eager=True)
     cohort_rows = profile.cohort(book, KNOWN_OUTCOME_STATUSES)
 
     def stack(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
