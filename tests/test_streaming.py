@@ -82,3 +82,45 @@ def test_score_stream_scores_each_row_once(spark):
     batch = score_loans(load_model(trained.path), open_rows, keep=("extract_date", "loaded_at"))
     diff = got.join(batch, keys).where(F.abs(got["pd"] - batch["pd"]) > 1e-12).count()
     assert diff == 0
+
+
+def test_extract_stream_restart_and_redelivery(spark):
+    import pyarrow.compute as pc
+    tables_dir = os.path.join(data_root(), "odd")
+    lines = pq.read_table(os.path.join(tables_dir, "loan_csv_lines.parquet"))
+    names = sorted(set(lines.column("file_name").to_pylist()))
+    work = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    first = lines.filter(pc.equal(lines.column("file_name"), names[0]))
+    rest = lines.filter(pc.not_equal(lines.column("file_name"), names[0]))
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    pq.write_table(first, os.path.join(source, "a.parquet"))
+    jobs.start_extract_ingest(jobs.folder_stream(spark, source, spark.read.parquet(
+        os.path.join(source, "a.parquet")).schema), out, ck).awaitTermination()
+    # Restart from the checkpoint after the other files arrive, one of them a
+    # second delivery of the first file.
+    pq.write_table(rest, os.path.join(source, "b.parquet"))
+    pq.write_table(first, os.path.join(source, "c.parquet"))
+    schema = spark.read.parquet(os.path.join(source, "a.parquet")).schema
+    jobs.start_extract_ingest(jobs.folder_stream(spark, source, schema, max_files_per_trigger=1),
+                              out, ck).awaitTermination()
+    accepted, rejected = jobs.read_ingested(spark, out)
+    want_ok = xq.accepted_records(spark, tables_dir)
+    want_bad = xq.quarantine_bad_lines(spark, tables_dir)
+    assert accepted.count() == want_ok.count()
+    assert accepted.exceptAll(want_ok.select(*accepted.columns)).count() == 0
+    assert rejected.count() == want_bad.count()
+    assert rejected.select("file_name", "line_no").distinct().count() == rejected.count()
+
+
+def test_late_events_go_to_late_table(spark):
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    folder = tempfile.mkdtemp(prefix="run-")
+    st.run_status_month_counts(spark, tables_dir, folder)
+    late = spark.read.parquet(os.path.join(folder, "late"))
+    con = duck(tables_dir)
+    want = con.execute("""SELECT count(*) FROM (SELECT DISTINCT * FROM loan_status_events)
+        WHERE received_at > date_trunc('month', event_time) + INTERVAL 1 MONTH + INTERVAL 30 DAYS""").fetchall()[0][0]
+    assert late.count() == want
+    assert late.select("event_id").distinct().count() == late.count()
