@@ -18,7 +18,6 @@ from loanlake.operators.book import distinct_by, latest_rows
 from loanlake.plans.schema import EXTRACT_COLUMNS
 
 NUMERIC_OR_DATE = ("bigint", "double", "timestamp")
-REASONS = ("field_count", "missing_key", "bad_value")
 
 
 def _position_col(name: str) -> str:

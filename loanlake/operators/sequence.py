@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.session import cut_lineage
+
 _PART = "__part"
 
 
@@ -69,9 +71,8 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], values: Sequenc
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
-                .withColumn(_PART, F.spark_partition_id())
-                .checkpoint(eager=True))
+    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
+                           .withColumn(_PART, F.spark_partition_id()))
     sums = [F.sum(v).alias(v) for v in values]
     per_part = ranged.groupBy(*groups, _PART).agg(*sums)
     prior = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,6 @@ Parquet tables in that folder.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from loanlake.config import KNOWN_OUTCOME_STATUSES
 from loanlake.operators.book import current_book
 from loanlake.operators.features import labelled_cohort
 from loanlake.operators.profile import cohort
+from loanlake.session import checkpoint_root
 from loanlake.sources.tables import LoanTables
 
 
@@ -40,17 +40,8 @@ def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written tables, under the shared checkpoint folder.
-
-    When the session names no checkpoint folder (a local session), one is
-    created and set on the session first.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="loanlake-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    base = base.rstrip("/")
+    """A fresh folder for a job's written tables, under the shared checkpoint folder."""
+    base = checkpoint_root(spark).rstrip("/")
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "loanlake", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -58,8 +49,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 # ------------------------------------------------------------------ SQL text
 
-NAN_FREE = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
-
 CURRENT_BOOK_CTE = """current_book AS (
   SELECT * FROM loan_book
   QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY extract_date DESC, loaded_at DESC) = 1

@@ -4,13 +4,12 @@ current book, and a summary of what an extract changes.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators import extracts as ex
 from loanlake.plans.common import current, tables, work_dir
+from loanlake.session import cut_lineage, path_exists
 
 UPSERT_COLUMNS = ("loan_id", "extract_date", "origin", "loan_status", "grade", "loan_amount",
                   "annual_income", "balance", "emp_title", "debt_to_income")
@@ -31,7 +30,7 @@ def ingest_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
         "line", "reason",
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         *ex.typed_columns())
-    if os.path.exists(output.replace("file:", "")):
+    if path_exists(spark, output):
         seen = spark.read.parquet(output).select("source_file", "source_line")
         staged = staged.join(seen, ["source_file", "source_line"], "left_anti")
     staged.write.mode("append").partitionBy("outcome").parquet(output)
@@ -73,7 +72,7 @@ def upsert_into(spark: SparkSession, book: DataFrame, records: DataFrame, output
     checkpointed first, cutting the plan from the files about to be replaced.
     Returns the merged rows with their origin.
     """
-    merged = ex.merge_latest(book, records).checkpoint(eager=True)
+    merged = cut_lineage(ex.merge_latest(book, records))
     merged.drop("origin").write.mode("overwrite").parquet(output)
     return merged
 

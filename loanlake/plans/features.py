@@ -14,6 +14,7 @@ from loanlake.operators.profile import missing_counts, stacked_value_counts
 from loanlake.plans.common import (CURRENT_BOOK_CTE, LABELLED_COHORT_CTE, current, labelled,
                                    work_dir)
 from loanlake.plans.schema import LOAN_BOOK_RAW_COLUMNS
+from loanlake.session import cut_lineage
 
 _BOOK_NAMES = [n for n, _ in LOAN_BOOK_RAW_COLUMNS]
 
@@ -270,7 +271,7 @@ def write_featured_table(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     """
     from loanlake.operators.stages import fit_feature_model
     from loanlake.sources.files import write_featured
-    cohort = labelled(spark, tables_dir).checkpoint(eager=True)
+    cohort = cut_lineage(labelled(spark, tables_dir))
     encoder = fit_feature_model(cohort)
     featured = encoder.transform(cohort)
     gates.require_columns(featured, [CFG.label])

@@ -27,6 +27,7 @@ from loanlake.operators.split import balanced_weights, features_per_split, strat
 from loanlake.operators.stages import FeatureAssembler, LoanCleaner
 from loanlake.plans.common import current, labelled, work_dir
 from loanlake.sources.files import load_model, save_model
+from loanlake.session import cut_lineage
 
 
 def split_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,13 +82,13 @@ def train_forest(featured: DataFrame, encoder, model_path: str,
     gates.require_no_nulls(featured)
     features = [c for c in featured.columns if c not in (CFG.key, CFG.label)]
     split = stratified_split(featured, CFG.label, CFG.key, forest.seed, forest.test_share)
-    split = split.checkpoint(eager=True)
+    split = cut_lineage(split)
     train = balanced_weights(split.where(F.col("split") == "train"), CFG.label, "weight")
     train = train.repartition(forest.train_partitions, CFG.key).sortWithinPartitions(CFG.key)
     assembler = FeatureAssembler(inputCols=features, outputCol="features")
     # The forest makes several passes before it caches its own sample; give it
     # checkpointed vectors so those passes do not repeat the shuffle and sort.
-    vectors = assembler.transform(train).select("features", CFG.label, "weight").checkpoint(eager=True)
+    vectors = cut_lineage(assembler.transform(train).select("features", CFG.label, "weight"))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=CFG.label, weightCol="weight",
         numTrees=forest.num_trees, maxDepth=forest.max_depth, maxBins=forest.max_bins,

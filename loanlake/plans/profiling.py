@@ -14,6 +14,7 @@ from loanlake.config import KNOWN_OUTCOME_STATUSES
 from loanlake.operators import profile
 from loanlake.operators.features import default_label
 from loanlake.plans.common import COHORT_CTE, CURRENT_BOOK_CTE, current, known_outcomes, tables
+from loanlake.session import cut_lineage
 
 # Numeric loan-book columns described by describe_numeric, in table order.
 LOAN_BOOK_NUMERIC = (
@@ -191,7 +192,7 @@ def profile_loan_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     table holds the profile.  The current book is checkpointed once, so the
     six sections read it instead of each re-reducing the whole feed.
     """
-    book = current(spark, tables_dir).checkpoint(eager=True)
+    book = cut_lineage(current(spark, tables_dir))
     cohort_rows = profile.cohort(book, KNOWN_OUTCOME_STATUSES)
 
     def stack(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:

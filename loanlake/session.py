@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "loanlake",
@@ -35,24 +37,40 @@ def build_session(master: str | None = None, app_name: str = "loanlake",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs, from spark.checkpoint.dir.
 
-    Jobs that cut lineage or keep streaming state write under this folder,
-    so an executor lost mid-job can be replaced without recomputing from
-    the start.  Raises when the session names no folder.
+    The session's setting is used as given.  A local session with none set
+    gets a fresh folder of its own; on a cluster a missing setting is an
+    error, since a machine-local folder would not survive a lost executor.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set `fallback` when none is set."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        spark.sparkContext.setCheckpointDir(fallback)
-        path = fallback
-    return path.rstrip("/")
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loanlake-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder and forget its plan.
+
+    Used where a result feeds several passes or must stay fixed between
+    them; a lost executor then rereads the checkpoint instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

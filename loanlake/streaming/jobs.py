@@ -20,6 +20,7 @@ from loanlake.config import OPEN_STATUSES
 from loanlake.functions.columns import exact_in, utc_date, utc_midnight, utc_month_start
 from loanlake.operators import extracts as ex
 from loanlake.operators.book import distinct_by, latest_rows
+from loanlake.session import cut_lineage, path_exists
 from loanlake.sources.tables import table_path
 
 EVENT_STATE_COLUMNS = ("loan_id", "event_id", "event_time", "loan_status", "balance", "paid_total")
@@ -130,7 +131,7 @@ def final_month_counts(spark: SparkSession, events: DataFrame, output: str) -> D
     On a table that is complete, open months can be closed: they are counted
     by the same on-time rule in one batch pass.
     """
-    emitted = spark.read.parquet(output) if os.path.exists(output) else None
+    emitted = spark.read.parquet(output) if path_exists(spark, output) else None
     closing = (distinct_by(on_time_rule(events), ["event_id"])
                .where(F.col("on_time") & F.col("loan_status").isNotNull())
                .groupBy("month_start", "loan_status").agg(F.count(F.lit(1)).alias("events")))
@@ -158,10 +159,10 @@ def start_extract_ingest(lines: DataFrame, output: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if os.path.exists(files_root):
+        if path_exists(spark, files_root):
             taken = spark.read.parquet(files_root).where(F.col("batch") < batch_id).select("file_name")
             batch = batch.join(taken, "file_name", "left_anti")
-        classified = ex.classify_lines(batch).checkpoint(eager=True)
+        classified = cut_lineage(ex.classify_lines(batch))
         ex.typed_records(classified).write.mode("overwrite").parquet(
             _batch_folder(accepted_root, batch_id))
         ex.rejected_lines(classified).write.mode("overwrite").parquet(
