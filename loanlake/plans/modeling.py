@@ -84,7 +84,8 @@ def train_forest(featured: DataFrame, encoder, model_path: str,
     split = stratified_split(featured, CFG.label, CFG.key, forest.seed, forest.test_share)
     split = cut_lineage(split)
     train = balanced_weights(split.where(F.col("split") == "train"), CFG.label, "weight")
-    train = train.repartition(forest.train_partitions, CFG.key).sortWithinPartitions(CFG.key)
+    parts = forest.train_partitions or int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = train.repartition(parts, CFG.key).sortWithinPartitions(CFG.key)
     assembler = FeatureAssembler(inputCols=features, outputCol="features")
     # The forest makes several passes before it caches its own sample; give it
     # checkpointed vectors so those passes do not repeat the shuffle and sort.
