@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.plans import extracts
 from loanlake.plans.common import tables, work_dir
 from loanlake.sources.files import load_model
 from loanlake.sources.tables import LOAN_BOOK, LOAN_CSV_LINES, STATUS_EVENTS
@@ -57,6 +58,9 @@ SELECT month_start, loan_status, count(*) AS events FROM m
 WHERE loan_status IS NOT NULL AND received_at <= month_start + INTERVAL 1 MONTH + INTERVAL 30 DAYS
 GROUP BY month_start, loan_status"""
 
+# The streamed ingest ends with the same accepted rows as the batch ingest.
+STREAM_INGEST_EXTRACT_SQL = extracts.STREAM_INGEST_EXTRACT_SQL
+
 INGEST_COLUMNS = ("source_file", "source_line", "loan_id", "extract_date", "loan_status", "grade",
                   "loan_amount", "annual_income")
 

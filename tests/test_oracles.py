@@ -6,6 +6,7 @@ import pytest
 
 from loanlake.plans import features as fq
 from loanlake.plans import bureau as bq
+from loanlake.plans import extracts as xq
 from loanlake.plans import loss as lq
 from loanlake.plans import profiling as pq
 from loanlake.plans import servicing as sq
@@ -66,6 +67,11 @@ CASES = {
     "exposure_latest": (lq.exposure_latest, lq.EXPOSURE_LATEST_SQL),
     "expected_loss_by_loan": (lq.expected_loss_by_loan, lq.EXPECTED_LOSS_BY_LOAN_SQL),
     "expected_loss_by_grade": (lq.expected_loss_by_grade, lq.EXPECTED_LOSS_BY_GRADE_SQL),
+    "quarantine_bad_lines": (xq.quarantine_bad_lines, xq.QUARANTINE_BAD_LINES_SQL),
+    "ingest_loan_extract": (xq.ingest_loan_extract, xq.INGEST_LOAN_EXTRACT_SQL),
+    "infer_extract_schema": (xq.infer_extract_schema, xq.INFER_EXTRACT_SCHEMA_SQL),
+    "upsert_loan_extract": (xq.upsert_loan_extract, xq.UPSERT_LOAN_EXTRACT_SQL),
+    "extract_change_summary": (xq.extract_change_summary, xq.EXTRACT_CHANGE_SUMMARY_SQL),
 }
 
 ORDERED = {"null_summary", "status_value_counts", "joint_income_listing", "label_mapping",
