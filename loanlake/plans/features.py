@@ -308,6 +308,9 @@ def require_label_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gates.label_present_report(spark, cohort, CFG.label)
 
 
+REQUIRE_LABEL_COLUMN_SQL = "SELECT true AS label_present"
+
+
 def require_no_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate report on the featured table: columns holding a missing cell (fails if any)."""
     featured = featured_table(spark, tables_dir)

@@ -193,3 +193,40 @@ def save_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloaded = load_model(trained.path)
     rows = [(i + 1, type(stage).__name__, stage.uid) for i, stage in enumerate(reloaded.stages)]
     return spark.createDataFrame(rows, "position int, stage string, uid string")
+
+
+# ------------------------------------------------------------------ SQL text
+
+def _split_cte() -> str:
+    from loanlake.plans.common import LABELLED_COHORT_CTE
+    seed = DEFAULT_FOREST.seed
+    return f"""{LABELLED_COHORT_CTE},
+cls AS (SELECT "default" AS y, count(*) AS m FROM labelled_cohort GROUP BY 1),
+tot AS (SELECT sum(m) AS n, (sum(m) + 4) // 5 AS n_test FROM cls),
+base AS (SELECT y, m, (n_test * m) // n AS q0, (n_test * m) % n AS rem, n, n_test FROM cls, tot),
+lft AS (SELECT n_test - sum(q0) AS extra FROM base GROUP BY n_test),
+quota AS (SELECT y, q0 + CASE WHEN row_number() OVER (ORDER BY rem DESC, y) <= extra THEN 1 ELSE 0 END
+                 AS q FROM base, lft),
+ranked AS (SELECT l.loan_id, l."default",
+             row_number() OVER (PARTITION BY l."default"
+                                ORDER BY md5('{seed}:' || CAST(l.loan_id AS VARCHAR)), l.loan_id) AS pos
+           FROM labelled_cohort l),
+split AS (SELECT r.loan_id, r."default", CASE WHEN r.pos <= q.q THEN 'test' ELSE 'train' END AS split
+          FROM ranked r JOIN quota q ON r."default" = q.y)"""
+
+
+SPLIT_CTE = _split_cte()
+
+STRATIFIED_SPLIT_SQL = f"WITH {SPLIT_CTE} SELECT loan_id, \"default\", split FROM split"
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""WITH {SPLIT_CTE},
+tr AS (SELECT * FROM split WHERE split = 'train'),
+c AS (SELECT "default" AS y, count(*) AS m FROM tr GROUP BY 1)
+SELECT tr.loan_id, tr."default",
+  (SELECT count(*) FROM tr) / ((SELECT count(*) FROM c) * c.m) AS weight
+FROM tr JOIN c ON tr."default" = c.y"""
+
+TRAIN_DEFAULT_MODEL_SQL = f"""WITH {SPLIT_CTE}
+SELECT split, count(*) AS row_count, round_even(avg(CAST("default" AS DOUBLE)) * 1000, 0) / 1000
+  AS default_rate
+FROM split GROUP BY split"""

@@ -8,6 +8,7 @@ from loanlake.plans import features as fq
 from loanlake.plans import bureau as bq
 from loanlake.plans import extracts as xq
 from loanlake.plans import loss as lq
+from loanlake.plans import modeling as mq
 from loanlake.plans import profiling as pq
 from loanlake.plans import servicing as sq
 from loanlake.plans import quality as qq
@@ -72,6 +73,10 @@ CASES = {
     "infer_extract_schema": (xq.infer_extract_schema, xq.INFER_EXTRACT_SCHEMA_SQL),
     "upsert_loan_extract": (xq.upsert_loan_extract, xq.UPSERT_LOAN_EXTRACT_SQL),
     "extract_change_summary": (xq.extract_change_summary, xq.EXTRACT_CHANGE_SUMMARY_SQL),
+    "stratified_split": (mq.split_labelled_cohort, mq.STRATIFIED_SPLIT_SQL),
+    "balanced_class_weights": (mq.balanced_class_weights, mq.BALANCED_CLASS_WEIGHTS_SQL),
+    "train_default_model": (mq.train_default_model, mq.TRAIN_DEFAULT_MODEL_SQL),
+    "require_label_column": (fq.require_label_column, fq.REQUIRE_LABEL_COLUMN_SQL),
 }
 
 ORDERED = {"null_summary", "status_value_counts", "joint_income_listing", "label_mapping",
