@@ -1,8 +1,10 @@
 """Shared building blocks of the query plans: the current book, the cohort and
-the labelled cohort, plus the SQL text other oracles reuse.
+the labelled cohort.
 
 Every plan takes `(spark, tables_dir)` and returns a lazy DataFrame over the
-Parquet tables in that folder.
+Parquet tables in that folder.  Beside most plans sits a SQL statement of the
+same result over tables of the same names; the tests run it in DuckDB and
+compare.  The common table expressions below are shared by those statements.
 """
 
 from __future__ import annotations
