@@ -4,7 +4,7 @@ and the whole chain that writes the featured table for training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.config import DEFAULT_FEATURES as CFG
@@ -174,16 +174,19 @@ def one_hot_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted one-hot levels per nominal column, with the output column each becomes.
 
     Levels are found with one distributed distinct over the unpivoted nominal
-    columns; ranks come from a window over the distinct levels of a column,
-    whose size is the number of levels, not of loans.
+    columns; ranks are positions in the code-point order of each column's
+    levels, computed by `running_totals`, so even a column with very many
+    levels is ranked across many tasks.
     """
+    from loanlake.operators.sequence import running_totals
     cohort = labelled(spark, tables_dir)
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CFG.nominal]
     levels = (cohort.select(F.inline(F.array(*structs)))
                     .where(F.col("level").isNotNull())
-                    .distinct())
-    ranked = levels.withColumn(
-        "level_rank", F.row_number().over(Window.partitionBy("column_name").orderBy("level")).cast("int"))
+                    .distinct()
+                    .withColumn("__one", F.lit(1)))
+    ranked = running_totals(levels, ["level"], ["__one"], groups=["column_name"]).withColumn(
+        "level_rank", (F.col("before___one") + 1).cast("int"))
     return ranked.select(
         "column_name", "level", "level_rank",
         F.when(F.col("level_rank") > 1, F.concat_ws("_", "column_name", "level")).alias("output_column"))

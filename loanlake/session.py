@@ -28,6 +28,11 @@ def build_session(master: str | None = None, app_name: str = "loanlake",
         "spark.ui.enabled": "false",
         # Checkpoints that cut lineage are removed once no plan refers to them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Post-shuffle partitions of about 128 MB after adaptive coalescing.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        # Streaming state (one row per loan) kept in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
