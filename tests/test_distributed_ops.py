@@ -8,7 +8,6 @@ import random
 
 import duckdb
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from loanlake.operators.quantiles import exact_quantiles

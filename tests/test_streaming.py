@@ -6,9 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from loanlake.plans import extracts as xq
