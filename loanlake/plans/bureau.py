@@ -43,21 +43,7 @@ _AUC_SQL = """(SELECT sum(CASE WHEN a.y = 1 AND b.y = 0 THEN
 
 def evaluate_bureau_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Confusion counts at `threshold` (pd >= t), precision, recall, F1 and exact ROC AUC."""
-    joined = scored_outcomes(spark, tables_dir)
-    y, pd = F.col("default"), F.col("pd")
-    counts = joined.agg(F.count(F.lit(1)).alias("loans"),
-                        F.count_if(y == 1).alias("positives"),
-                        *m.confusion_aggs(pd, y, threshold))
-    auc = m.roc_auc(joined, "pd", "default").select("auc")
-    metrics = counts.select("loans", "positives", "tp", "fp", "tn", "fn",
-                            *m.precision_recall_f1(F.col("tp"), F.col("fp"), F.col("fn")))
-    return _one_row_beside(metrics, auc)
-
-
-def _one_row_beside(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row results side by side with an equi-join on a constant key."""
-    return (left.withColumn("__k", F.lit(1)).join(right.withColumn("__k", F.lit(1)), "__k")
-                .drop("__k"))
+    return m.classification_summary(scored_outcomes(spark, tables_dir), "pd", "default", threshold)
 
 
 EVALUATE_BUREAU_SCORES_SQL = f"""WITH {SCORED_CTE},

@@ -159,14 +159,7 @@ def score_open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_scores(scored: DataFrame, label: str = "default") -> DataFrame:
     """Confusion counts at pd > 0.5, precision, recall, F1 and exact ROC AUC."""
-    y, pd = F.col(label), F.col("pd")
-    counts = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(y == 1).alias("positives"),
-                        *m.confusion_aggs(pd, y, 0.5, strict=True))
-    metrics = counts.select("test_rows", "positives", "tp", "fp", "tn", "fn",
-                            *m.precision_recall_f1(F.col("tp"), F.col("fp"), F.col("fn")))
-    auc = m.roc_auc(scored, "pd", label).select("auc")
-    return (metrics.withColumn("__k", F.lit(1)).join(auc.withColumn("__k", F.lit(1)), "__k")
-                   .drop("__k"))
+    return m.classification_summary(scored, "pd", label, 0.5, strict=True, rows_name="test_rows")
 
 
 def evaluate_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
