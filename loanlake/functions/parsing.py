@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from loanlake.config import MISSING_TOKENS
 from loanlake.functions.columns import quoted, utc_midnight
 
-# One CSV field: a double-quoted run (a doubled quote inside is one quote),
-# or an unquoted run that does not start with a quote, or nothing.
-CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,"][^,]*|)'
+# One CSV field after its comma: a double-quoted run (a doubled quote inside is
+# one quote), or an unquoted run that does not start with a quote, or nothing.
+# Lines are matched with a comma put in front, so every match is non-empty and
+# an empty first field is kept.
+CSV_FIELD = ',("(?:[^"]|"")*"|[^,"][^,]*|)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -28,7 +30,7 @@ FALSE_TEXTS = ("False", "FALSE", "false")
 
 def split_csv_line(line: Column) -> Column:
     """Array of raw field texts (quotes still on) of one CSV line."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
 
 
 def parse_fields(line: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

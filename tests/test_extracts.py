@@ -118,7 +118,7 @@ def test_csv_field_rules(spark):
     from pyspark.sql import functions as F
     from loanlake.functions.parsing import parse_fields
     # Made-up lines exercising quoting, doubled quotes and missing tokens.
-    lines = ['1,"clerk, ""senior""",NA,,x', 'a,"",N/A,"b"', "single"]
+    lines = ['1,"clerk, ""senior""",NA,,x', 'a,"",N/A,"b"', "single", ",x", ",", ",,", "a,"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r.f for r in df.select(parse_fields(F.col("line")).alias("f")).collect()]
     assert got == [_fields(s) for s in lines]
