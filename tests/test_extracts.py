@@ -69,7 +69,7 @@ def brute_force(lines_path: str):
     return accepted, rejected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_classification_matches_line_parse(spark, folder):
     tables_dir = os.path.join(data_root(), folder)
     want_ok, want_bad = brute_force(os.path.join(tables_dir, "loan_csv_lines.parquet"))

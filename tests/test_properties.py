@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
