@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from loanlake.plans import features as fq
@@ -14,7 +16,7 @@ from loanlake.plans import servicing as sq
 from loanlake.plans import quality as qq
 from loanlake.plans import rates as rq
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_root, duck
 
 CASES = {
     "current_loan_book": (pq.current_loan_book, pq.CURRENT_LOAN_BOOK_SQL),
@@ -91,9 +93,6 @@ def test_query_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql_on_odd_rows(spark, name):
-    import os
-    from conftest import data_root
-    odd = os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    odd = os.path.join(data_root(), "odd")
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd), duck(odd), sql, ordered=name in ORDERED)
