@@ -116,8 +116,13 @@ def type_counts(c: Column, i: int) -> list[Column]:
 
 
 def infer_types_row(texts: DataFrame) -> Mapping[str, str]:
-    """Infer a type per text column with one aggregate; only counts reach the driver."""
-    aggs = [a for i, c in enumerate(texts.columns) for a in type_counts(quoted(c), i)]
-    row = texts.agg(*aggs).first()
-    return {c: inferred_type(row[f"r{i}"], row[f"n{i}"], row[f"i{i}"], row[f"d{i}"], row[f"b{i}"])
-            for i, c in enumerate(texts.columns)}
+    """Infer a type per text column; only one row of counts per column reaches the driver.
+
+    Columns are unpivoted to (column, value) pairs and counted by one grouped
+    aggregate, which keeps the generated code small however wide the file is.
+    """
+    structs = [F.struct(F.lit(c).alias("column_name"), quoted(c).alias("v")) for c in texts.columns]
+    pairs = texts.select(F.inline(F.array(*structs)))
+    rows = pairs.groupBy("column_name").agg(*type_counts(F.col("v"), 0)).collect()
+    found = {r["column_name"]: inferred_type(r["r0"], r["n0"], r["i0"], r["d0"], r["b0"]) for r in rows}
+    return {c: found.get(c, "double") for c in texts.columns}
