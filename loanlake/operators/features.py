@@ -157,24 +157,8 @@ def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) ->
 
 def fit_levels_and_medians(df: DataFrame, nominal: Sequence[str], median_cols: Sequence[str],
                            max_levels: int = 1000):
-    """Levels and medians in two jobs: distinct-count guard with medians, then levels."""
-    nominal = [c for c in nominal if c in df.columns]
-    median_cols = [c for c in median_cols if c in df.columns]
-    if not nominal and not median_cols:
-        return {}, {}
-    levels = {}
-    if nominal:
-        first = df.agg(*[F.approx_count_distinct(quoted(c), 0.05).alias(f"d{i}")
-                         for i, c in enumerate(nominal)]).first()
-        too_many = [c for i, c in enumerate(nominal) if first[f"d{i}"] > max_levels]
-        if too_many:
-            raise ValueError(f"too many levels to one-hot encode in {too_many}; limit {max_levels}")
-    medians = fit_medians(df, median_cols)
-    if nominal:
-        row = df.agg(*[F.sort_array(F.collect_set(quoted(c))).alias(f"l{i}")
-                       for i, c in enumerate(nominal)]).first()
-        levels = {c: list(row[f"l{i}"]) for i, c in enumerate(nominal)}
-    return levels, medians
+    """One-hot levels (with the distinct-count guard) and exact medians of a cohort."""
+    return fit_levels(df, nominal, max_levels), fit_medians(df, median_cols)
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
