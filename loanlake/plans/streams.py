@@ -24,7 +24,8 @@ def run_status_upsert(spark: SparkSession, tables_dir: str, folder: str) -> Data
     events = jobs.table_stream(spark, tables_dir, STATUS_EVENTS)
     jobs.start_status_upsert(events, os.path.join(folder, "state"),
                              os.path.join(folder, "checkpoint")).awaitTermination()
-    return jobs.read_status_state(spark, os.path.join(folder, "state"))
+    return jobs.compact_status_state(spark, os.path.join(folder, "state"),
+                                     os.path.join(folder, "table"))
 
 
 def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

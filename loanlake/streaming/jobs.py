@@ -75,12 +75,23 @@ def start_status_upsert(events: DataFrame, state_path: str, checkpoint: str,
 
 
 def read_status_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The per-loan state table: the newest of the emitted rows of each loan."""
+    """The per-loan state: the newest of the emitted rows of each loan."""
     changes = spark.read.parquet(state_path).drop("batch")
     return latest_rows(changes, ["loan_id"], [F.col("event_time").desc(), F.col("event_id").desc()]) \
         .select(*EVENT_STATE_COLUMNS)
 
 
+def compact_status_state(spark: SparkSession, state_path: str, table_path: str) -> DataFrame:
+    """Write the per-loan state table (one row per loan) from the emitted changes.
+
+    The stream appends only changed loans per trigger; compaction folds those
+    changes into one table that readers scan directly.  Running it again
+    after more triggers rewrites the table from all changes.
+    """
+    read_status_state(spark, state_path).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 # ---------------------------------------------------------- monthly status counts
 
 GRACE_DAYS = 30
