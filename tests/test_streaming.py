@@ -122,3 +122,27 @@ def test_late_events_go_to_late_table(spark):
         WHERE received_at > date_trunc('month', event_time) + INTERVAL 1 MONTH + INTERVAL 30 DAYS""").fetchall()[0][0]
     assert late.count() == want
     assert late.select("event_id").distinct().count() == late.count()
+
+
+def test_month_counts_resume_in_arrival_order(spark):
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    events = pq.read_table(os.path.join(tables_dir, "loan_status_events.parquet")).sort_by("received_at")
+    work = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    step = -(-events.num_rows // 4)
+    parts = [events.slice(i * step, step) for i in range(4)]
+    schema = spark.read.parquet(os.path.join(tables_dir, "loan_status_events.parquet")).schema
+    out, late, ck = (os.path.join(work, x) for x in ("counts", "late", "ck"))
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
+        if i in (1, 3):
+            # Stop after two files have arrived, then resume from the checkpoint.
+            stream = jobs.folder_stream(spark, source, schema, max_files_per_trigger=1)
+            for q in jobs.start_status_month_counts(stream, out, late, ck):
+                q.awaitTermination()
+    got = jobs.final_month_counts(spark, spark.read.parquet(os.path.join(tables_dir,
+                                                                          "loan_status_events.parquet")), out)
+    assert_same_rows(got, duck(tables_dir), st.STREAM_STATUS_MONTH_COUNTS_SQL)
+    emitted = spark.read.parquet(out)
+    assert emitted.count() == emitted.select("month_start", "loan_status").distinct().count()
