@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from loanlake.plans import extracts as xq
@@ -16,14 +17,16 @@ from loanlake.streaming import jobs
 from conftest import assert_same_rows, data_root, duck
 
 
-def test_status_upsert_matches_latest_event(spark):
-    tables_dir = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_upsert_matches_latest_event(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     got = st.stream_status_upsert(spark, tables_dir)
     assert_same_rows(got, duck(tables_dir), st.STREAM_STATUS_UPSERT_SQL)
 
 
-def test_month_counts_match_rule(spark):
-    tables_dir = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_month_counts_match_rule(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     got = st.stream_status_month_counts(spark, tables_dir)
     assert_same_rows(got, duck(tables_dir), st.STREAM_STATUS_MONTH_COUNTS_SQL)
 
