@@ -20,14 +20,20 @@ from loanlake.plans.common import CURRENT_BOOK_CTE, current, tables
 from loanlake.plans.schema import LOAN_BOOK_RAW_COLUMNS
 
 
-def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_rows_report(spark: SparkSession, tables_dir: str,
+                          copy_key: tuple[str, ...] | None = ("loan_id", "extract_date", "loaded_at"),
+                          ) -> DataFrame:
     """Total, distinct and repeated rows, restated (loan, extract) keys and distinct loans.
 
-    Four reductions chained from fine to coarse keys; each step shrinks the
-    data before the next shuffle.
+    The loan-book feed guarantees that rows equal in loan, extract and load
+    time are copies of one load, so identical rows are found by that key and
+    only three columns are shuffled.  With `copy_key=None` rows are compared
+    on every column instead.  Four reductions are chained from fine to coarse
+    keys; each step shrinks the data before the next shuffle.
     """
     book = tables(spark, tables_dir).loan_book
-    rows = book.groupBy(*book.columns).agg(F.count(F.lit(1)).alias("copies"))
+    key = list(copy_key) if copy_key else book.columns
+    rows = book.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
     per_extract = (rows.groupBy("loan_id", "extract_date")
                        .agg(F.sum("copies").alias("total"), F.count(F.lit(1)).alias("distinct_rows"),
                             F.countDistinct("loaded_at").alias("loads")))

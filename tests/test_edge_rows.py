@@ -246,3 +246,12 @@ def test_ties_and_auc_against_pairs(spark):
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     got = metrics.roc_auc(df, "pd", "default").first().auc
     assert math.isclose(got, want, rel_tol=1e-12)
+
+
+def test_duplicate_report_by_key_equals_full_rows(spark):
+    from loanlake.plans import quality
+    from conftest import data_root
+    tables_dir = os.path.join(data_root(), "odd")
+    by_key = quality.duplicate_rows_report(spark, tables_dir).first()
+    by_row = quality.duplicate_rows_report(spark, tables_dir, copy_key=None).first()
+    assert by_key == by_row
