@@ -1,9 +1,9 @@
 """Order-dependent operators that stay distributed when one key is very large.
 
 `consecutive_pairs` pairs each event with the next event of the same key.
-Events are windowed per (key, time bucket), so a key holding a third of all
-events is still spread over many tasks; the pair that crosses a bucket
-border comes from a second, tiny window over one row per (key, bucket).
+Events are range-partitioned on (key, time, id), so a key holding a third of
+all events is still spread over many tasks; the pair that crosses a
+partition border comes from a table with one row per partition.
 
 `running_totals` gives, for every row, the sum of some columns over all rows
 before it in a total order.  It range-partitions on the order (the sampled
@@ -26,35 +26,40 @@ _PART = "__part"
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                      bucket: Column, dedupe_on: str | None = None) -> DataFrame:
+                      dedupe_on: str | None = None, partitions: int | None = None) -> DataFrame:
     """Each row with the `carry` columns of the next row of its key, as next_<col>.
 
-    `order` must be a total order inside a key (ties broken by an id), and
-    `bucket` a value that never decreases along it (for example the day of
-    the event time).  With `dedupe_on`, identical copies sharing that id are
-    counted once.  The last row of a key gets no pair and is dropped.
+    `order` must be a total order inside a key (ties broken by an id).  Rows
+    are range-partitioned on (key, order), so even one key holding a third of
+    all rows, on a single day, is spread over many tasks; a checkpoint fixes
+    each row's partition.  Pairs inside a partition come from a window; the
+    last row of a partition pairs with the first row of the next non-empty
+    partition, found in a table with one row per partition.  With
+    `dedupe_on`, identical copies sharing that id (always in one partition)
+    count once.  The last row of a key gets no pair.
     """
-    b = "__bucket"
-    rows = df.withColumn(b, bucket)
-    w = Window.partitionBy(key, b).orderBy(*order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, F.col(key), *[F.col(o) for o in order])
+                           .withColumn(_PART, F.spark_partition_id()))
+    w = Window.partitionBy(_PART).orderBy(key, *order)
+    rows = ranged
     if dedupe_on:
         rows = (rows.withColumn("__prev", F.lag(dedupe_on).over(w))
                     .where(F.col("__prev").isNull() | (F.col("__prev") != F.col(dedupe_on)))
                     .drop("__prev"))
-    inside = rows.select(
-        key, *carry,
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
-        F.lead(F.lit(1)).over(w).alias("__has_next"))
-    inside = inside.where(F.col("__has_next").isNotNull()).drop("__has_next")
-
-    ordered = F.struct(*order, *carry)
-    ends = (df.withColumn(b, bucket).groupBy(key, b)
-              .agg(F.max(ordered).alias("__last"), F.min(ordered).alias("__first")))
-    wb = Window.partitionBy(key).orderBy(b)
-    across = (ends.select(key, "__last", F.lead("__first").over(wb).alias("__next"))
-                  .where(F.col("__next").isNotNull())
-                  .select(key, *[F.col("__last")[c].alias(c) for c in carry],
-                          *[F.col("__next")[c].alias(f"next_{c}") for c in carry]))
+    nxt = rows.select(_PART, key, *carry,
+                      F.lead(key).over(w).alias("__next_key"),
+                      *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
+                      F.lead(F.lit(1)).over(w).alias("__has_next"))
+    inside = (nxt.where(F.col("__has_next").isNotNull() & (F.col("__next_key") == F.col(key)))
+                 .select(key, *carry, *[f"next_{c}" for c in carry]))
+    firsts = rows.groupBy(_PART).agg(F.min(F.struct(key, *order, *carry)).alias("__first"))
+    # One row per partition, a proven bound: ordering it needs no partitioning.
+    following = firsts.select(_PART, F.lead("__first").over(Window.orderBy(_PART)).alias("__nf"))
+    lasts = nxt.where(F.col("__has_next").isNull()).select(_PART, key, *carry)
+    across = (lasts.join(F.broadcast(following), _PART)
+                   .where(F.col(f"__nf.{key}") == F.col(key))
+                   .select(key, *carry, *[F.col(f"__nf.{c}").alias(f"next_{c}") for c in carry]))
     return inside.unionByName(across)
 
 

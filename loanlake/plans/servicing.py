@@ -62,12 +62,11 @@ def roll_rates(events: DataFrame) -> DataFrame:
     """Counts and shares of status-to-status moves between consecutive events.
 
     Pairs are formed over all events (a null status breaks the chain) and
-    then pairs with a null side are skipped.  Each loan's events are split by
-    day, so one very active loan does not sit on one task.
+    then pairs with a null side are skipped.  Events are range-partitioned on
+    (loan, time, id), so one very active loan does not sit on one task.
     """
-    day = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
     pairs = consecutive_pairs(events, "loan_id", ["event_time", "event_id"], ["loan_status"],
-                              bucket=day, dedupe_on="event_id")
+                              dedupe_on="event_id")
     moves = (pairs.where(F.col("loan_status").isNotNull() & F.col("next_loan_status").isNotNull())
                   .groupBy(F.col("loan_status").alias("from_status"),
                            F.col("next_loan_status").alias("to_status"))

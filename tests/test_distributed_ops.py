@@ -61,22 +61,22 @@ def test_consecutive_pairs_with_hot_loan(spark):
         n = 120 if loan == 0 else 15
         for _ in range(n):
             eid += 1
-            day = rnd.randint(0, 40)
+            day = 0 if loan == 0 else rnd.randint(0, 40)
             status = rnd.choice(["A", "B", "C", None])
             rows.append((eid, loan, day * 86_400 + rnd.randint(0, 3), status))
     rows += rows[:10]  # redelivered copies
     df = spark.createDataFrame(rows, "event_id long, loan_id long, t long, loan_status string") \
         .withColumn("event_time", F.timestamp_seconds("t"))
-    bucket = F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000))
-    pairs = consecutive_pairs(df, "loan_id", ["event_time", "event_id"], ["loan_status"], bucket,
-                              dedupe_on="event_id")
-    got = sorted((r.loan_id, r.loan_status or "", r.next_loan_status or "") for r in pairs.collect())
     want = []
     unique = {r[0]: r for r in rows}.values()
     for loan in range(6):
         seq = sorted((r for r in unique if r[1] == loan), key=lambda r: (r[2], r[0]))
         want += [(loan, a[3] or "", b[3] or "") for a, b in zip(seq, seq[1:])]
-    assert got == sorted(want)
+    for parts in (1, 4, 9):
+        pairs = consecutive_pairs(df.repartition(3), "loan_id", ["event_time", "event_id"], ["loan_status"],
+                                  dedupe_on="event_id", partitions=parts)
+        got = sorted((r.loan_id, r.loan_status or "", r.next_loan_status or "") for r in pairs.collect())
+        assert got == sorted(want)
 
 
 def test_approx_quantiles_rank_error(spark):
