@@ -29,7 +29,7 @@ WORD = re.compile(r"\w+")
 #: Taken from every count, which are numbers of documents; rarer expressions rest on the shared counts alone.
 DISCOUNT = 8.0
 #: A text is judged by this many of its most toxic expressions.
-EXPRESSIONS = 3
+EXPRESSIONS = 2
 SAMPLE_ROWS = 12_000
 REJECT_AT = 0.7
 
@@ -85,12 +85,13 @@ class ToxicityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve through (x, y), by Newton steps with a small penalty."""
+    """Slope and middle of a logistic curve through (x, y), both classes weighing the same, by Newton steps."""
     design, weights = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+    share = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - 0.01 * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        slope = design.T @ (share * (y - p)) - 0.01 * weights
+        curve = (design * (share * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -5, 5)
     return float(weights[0]), float(-weights[1] / weights[0]) if weights[0] else 0.0
 
