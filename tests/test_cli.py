@@ -7,7 +7,7 @@ import tempfile
 
 from loanlake.__main__ import main
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def test_runner_writes_query_output(spark):

@@ -14,7 +14,7 @@ from loanlake.operators.quantiles import exact_quantiles
 from loanlake.operators.sequence import consecutive_pairs, running_totals
 from loanlake.plans import quality, rates
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def test_running_totals_exact_with_hot_value(spark):

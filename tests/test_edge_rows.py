@@ -250,7 +250,7 @@ def test_ties_and_auc_against_pairs(spark):
 
 def test_duplicate_report_by_key_equals_full_rows(spark):
     from loanlake.plans import quality
-    from conftest import data_root
+    from table_checks import data_root
     tables_dir = os.path.join(data_root(), "odd")
     by_key = quality.duplicate_rows_report(spark, tables_dir).first()
     by_row = quality.duplicate_rows_report(spark, tables_dir, copy_key=None).first()

@@ -15,7 +15,7 @@ from loanlake.operators import extracts as ex
 from loanlake.plans import extracts as xq
 from loanlake.plans.schema import EXTRACT_COLUMNS
 
-from conftest import data_root
+from table_checks import data_root
 
 INT = re.compile(r"^-?[0-9]+$")
 DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")

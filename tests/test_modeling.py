@@ -11,7 +11,7 @@ from loanlake.operators.split import balanced_weights, class_quotas, stratified_
 from loanlake.plans import modeling as mq
 from loanlake.sources.files import load_model
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def test_quotas_largest_remainder():

@@ -16,7 +16,7 @@ from loanlake.plans import quality as qq
 from loanlake.plans import rates as rq
 from loanlake.plans import servicing as sq
 
-from conftest import assert_same_rows, data_root, duck
+from table_checks import assert_same_rows, data_root, duck
 
 CASES = {
     "current_loan_book": (pq.current_loan_book, pq.CURRENT_LOAN_BOOK_SQL),

@@ -12,7 +12,7 @@ from loanlake.operators.stages import fit_feature_model
 from loanlake.plans import bureau, profiling, quality, rates, servicing
 from loanlake.plans.common import labelled
 
-from conftest import data_root
+from table_checks import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")

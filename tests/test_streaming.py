@@ -14,7 +14,7 @@ from loanlake.plans import extracts as xq
 from loanlake.plans import streams as st
 from loanlake.streaming import jobs
 
-from conftest import assert_same_rows, data_root, duck
+from table_checks import assert_same_rows, data_root, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
