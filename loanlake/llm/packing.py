@@ -22,9 +22,10 @@ from loanlake.llm.tables import read_table, stored, tokenizer_file
 
 CAPACITY = 4096
 #: Piece lengths are planned in steps of this many tokens.
-GRAIN = 16
-#: The program stops when no pattern can lower the number of sequences by more than this share.
-TOLERANCE = 0.001
+GRAIN = 32
+#: The program stops within this share of the fewest sequences possible.
+TOLERANCE = 0.01
+KNOWN_WORDS = 500_000
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -56,11 +57,13 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     if not len(sizes):
         return []
     basis = np.diag((capacity // sizes).astype(float))
+    fewest = sizes @ demand / capacity
     while True:
         inverse = np.linalg.inv(basis)
         uses = np.maximum(inverse @ demand, 0)
         value, pattern = _best_pattern(sizes, inverse.sum(axis=0), capacity)
-        if value <= 1 + TOLERANCE:
+        fewest = max(fewest, uses.sum() / value)
+        if value <= 1 + 1e-9 or uses.sum() <= (1 + TOLERANCE) * fewest:
             break
         change = inverse @ pattern
         ratio = np.full(len(uses), np.inf)
@@ -84,6 +87,19 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     return plan
 
 
+def encode_by_word(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+    """The ids of each text, for a tokenizer that drops white space and never joins words across it.
+
+    `known` keeps the ids of words between calls and is emptied when it is large.
+    """
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    split = [text.replace("\n", " ").split(" ") for text in texts]
+    new = list({word for words in split for word in words if word not in known})
+    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    return [[i for word in words for i in known[word]] for words in split]
+
+
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document's token ids, cut every `capacity` tokens, with `end_id` last.
 
@@ -96,13 +112,13 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        known: dict[str, list[int]] = {}
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity // GRAIN + 2, dtype=np.int64)
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part, rows = batch.iloc[at:at + 128], []
-                encoded = tokenizer.encode_batch_fast(part["text"].tolist(), add_special_tokens=False)
-                for doc_id, encoding in zip(part["doc_id"], encoded):
-                    ids = np.array([*encoding.ids, end_id], dtype="<u4")
+                for doc_id, encoded in zip(part["doc_id"], encode_by_word(tokenizer, part["text"].tolist(), known)):
+                    ids = np.array([*encoded, end_id], dtype="<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         size = -(-len(piece) // GRAIN)
