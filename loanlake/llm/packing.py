@@ -25,6 +25,8 @@ CAPACITY = 4096
 GRAIN = 32
 #: The program stops within this share of the fewest sequences possible.
 TOLERANCE = 0.01
+#: It also stops after so many exchanges of patterns; any set of patterns places every piece.
+EXCHANGES = 1000
 KNOWN_WORDS = 500_000
 
 
@@ -58,9 +60,11 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
         return []
     basis = np.diag((capacity // sizes).astype(float))
     fewest = sizes @ demand / capacity
-    while True:
+    # Equal ratios would let the exchange of patterns go round in circles for ever; uneven demands have none.
+    uneven = demand * (1 + 1e-3 * np.random.default_rng(5).random(len(sizes)))
+    for _ in range(EXCHANGES):
         inverse = np.linalg.inv(basis)
-        uses = np.maximum(inverse @ demand, 0)
+        uses = np.maximum(inverse @ uneven, 0)
         value, pattern = _best_pattern(sizes, inverse.sum(axis=0), capacity)
         fewest = max(fewest, uses.sum() / value)
         if value <= 1 + 1e-9 or uses.sum() <= (1 + TOLERANCE) * fewest:
