@@ -58,12 +58,11 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     """
     if not len(sizes):
         return []
-    basis = np.diag((capacity // sizes).astype(float))
+    basis, inverse = np.diag((capacity // sizes).astype(float)), np.diag(1 / (capacity // sizes))
     fewest = sizes @ demand / capacity
     # Equal ratios would let the exchange of patterns go round in circles for ever; uneven demands have none.
     uneven = demand * (1 + 1e-3 * np.random.default_rng(5).random(len(sizes)))
     for _ in range(EXCHANGES):
-        inverse = np.linalg.inv(basis)
         uses = np.maximum(inverse @ uneven, 0)
         value, pattern = _best_pattern(sizes, inverse.sum(axis=0), capacity)
         fewest = max(fewest, uses.sum() / value)
@@ -72,7 +71,11 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
         change = inverse @ pattern
         ratio = np.full(len(uses), np.inf)
         ratio[change > 1e-9] = uses[change > 1e-9] / change[change > 1e-9]
-        basis[:, ratio.argmin()] = pattern
+        out = ratio.argmin()
+        basis[:, out] = pattern
+        row = inverse[out] / change[out]
+        inverse -= np.outer(change, row)
+        inverse[out] = row
     left, plan = demand.astype(np.int64), []
     for times, pattern in sorted(zip(uses, basis.T), key=lambda p: -p[0]):
         pattern = pattern.round().astype(np.int64)
