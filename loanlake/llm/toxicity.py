@@ -11,7 +11,6 @@ that is rare in either class says little.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nlargest
@@ -34,22 +33,38 @@ SAMPLE_ROWS = 12_000
 REJECT_AT = 0.7
 
 
+def _pairs(text: np.ndarray, size: int) -> np.ndarray:
+    """The distinct pairs of neighbouring words of a text, each as one number."""
+    return np.unique(text[:-1] * size + text[1:])
+
+
+def _text_counts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each value and the number of texts that have it."""
+    return np.unique(np.concatenate([np.array([], dtype=np.int64), *texts]), return_counts=True)
+
+
 class ClassModel:
-    """Discounted word and word-pair shares of one class, and what is left to the lower order."""
+    """Discounted word and word-pair shares of one class, and what is left to the lower order.
+
+    `texts` are arrays of positions in `vocabulary`.
+    """
 
-    def __init__(self, texts: list[list[str]], discount: float):
-        words = Counter(w for text in texts for w in set(text))
-        pairs = Counter(p for text in texts for p in set(zip(text, text[1:])))
-        total = max(1, sum(words.values()))
-        self.words = {w: (n - discount) / total for w, n in words.items() if n > discount}
+    def __init__(self, texts: list[np.ndarray], vocabulary: list[str], discount: float):
+        words, counts = _text_counts([np.unique(text) for text in texts])
+        total = max(1, int(counts.sum()))
+        often = counts > discount
+        self.words = {vocabulary[w]: (n - discount) / total
+                      for w, n in zip(words[often].tolist(), counts[often].tolist())}
         self.left = 1 - sum(self.words.values())
-        totals: Counter = Counter()
-        for (first, _), n in pairs.items():
-            totals[first] += n
-        self.pairs = {p: (n - discount) / totals[p[0]] for p, n in pairs.items() if n > discount}
-        self.left_after = dict.fromkeys((first for first, _ in self.pairs), 1.0)
-        for (first, _), share in self.pairs.items():
-            self.left_after[first] -= share
+        pairs, counts = _text_counts([_pairs(text, len(vocabulary)) for text in texts])
+        first, second = np.divmod(pairs, max(1, len(vocabulary)))
+        shares = (counts - discount) / np.bincount(first, counts)[first]
+        often = counts > discount
+        self.pairs = {(vocabulary[a], vocabulary[b]): share for a, b, share in zip(
+            first[often].tolist(), second[often].tolist(), shares[often].tolist())}
+        self.left_after = dict.fromkeys((before for before, _ in self.pairs), 1.0)
+        for (before, _), share in self.pairs.items():
+            self.left_after[before] -= share
 
     def share(self, first: str | None, word: str, shared: float) -> float:
         lower = self.words.get(word, 0.0) + self.left * shared
@@ -105,16 +120,21 @@ def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel | None:
     if sample["label"].nunique() < 2:
         return None
     sample = sample.drop_duplicates("text")  # copies would make the words of one text look common
-    texts = [WORD.findall(t.lower()) for t in sample["text"]]
+    # Words are kept as numbers, which take a tenth of the memory.
+    numbers: dict[str, int] = {}
+    texts = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], dtype=np.int64)
+             for t in sample["text"]]
+    vocabulary = list(numbers)
     labels = sample["label"].to_numpy()
 
     def model(rows: np.ndarray, discount: float) -> ToxicityModel:
-        toxic = ClassModel([texts[i] for i in rows if labels[i] == 1], discount)
-        ordinary = ClassModel([texts[i] for i in rows if labels[i] == 0], discount)
-        pairs = {p for i in rows for p in zip(texts[i], texts[i][1:])}
+        toxic = ClassModel([texts[i] for i in rows if labels[i] == 1], vocabulary, discount)
+        ordinary = ClassModel([texts[i] for i in rows if labels[i] == 0], vocabulary, discount)
+        pairs, _ = _text_counts([_pairs(texts[i], len(vocabulary)) for i in rows])
         size = max(1, len(pairs))
-        ends = Counter(w for _, w in pairs)
-        return ToxicityModel(toxic, ordinary, {w: (n + 0.5) / size for w, n in ends.items()}, 0.5 / size)
+        words, ends = np.unique(pairs % max(1, len(vocabulary)), return_counts=True)
+        shares = {vocabulary[w]: (n + 0.5) / size for w, n in zip(words.tolist(), ends.tolist())}
+        return ToxicityModel(toxic, ordinary, shares, 0.5 / size)
 
     halves = np.random.default_rng(7).permutation(len(texts)) % 2
     first, second = np.flatnonzero(halves == 0), np.flatnonzero(halves == 1)
