@@ -62,3 +62,13 @@ def test_rules_and_licenses_on_odd_rows(spark):
     assert [rules[i].n_repeat_words for i in (1, 2, 3)] == [0, 0, 10]
     assert not rules[1].kept and not rules[3].kept
     assert {r.doc_id: r.licenses for r in find_licenses(docs).collect()} == {1: [], 2: [], 3: [], 4: ["MIT"]}
+
+
+def test_packing_plan_places_every_piece_once():
+    rng = np.random.default_rng(3)
+    for demand in (np.ones(128), np.full(128, 4.0), np.floor(rng.pareto(0.7, 128) * 3 + 1)):
+        sizes = np.arange(1, 129)
+        plan = plan_patterns(sizes, demand, 128)
+        assert (sum(times * pattern for times, pattern in plan) == demand).all()
+        assert all(pattern @ sizes <= 128 for _, pattern in plan)
+        assert sum(times for times, _ in plan) <= 1.15 * (sizes @ demand) / 128 + 2
