@@ -18,8 +18,9 @@ from loanlake.functions.columns import quoted, utc_midnight
 # One CSV field after its comma: a double-quoted run (a doubled quote inside is
 # one quote), or an unquoted run that does not start with a quote, or nothing.
 # Lines are matched with a comma put in front, so every match is non-empty and
-# an empty first field is kept.
-CSV_FIELD = ',("(?:[^"]|"")*"|[^,"][^,]*|)'
+# an empty first field is kept.  The repeats never give back what they took
+# (`*+`), so a long quoted field does not use up the stack.
+CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*|)'
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

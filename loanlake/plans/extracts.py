@@ -96,6 +96,7 @@ def _parsed_lines_cte() -> str:
     """Lines split by their file's header, with the first reject reason (or null)."""
     from loanlake.config import MISSING_TOKENS
     from loanlake.functions.parsing import CSV_FIELD, DATE_TEXT, DECIMAL_TEXT, INTEGER_TEXT
+    csv_field = CSV_FIELD.replace("*+", "*")  # DuckDB's patterns never backtrack and have no `*+`
     from loanlake.plans.schema import EXTRACT_COLUMNS
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
     unq = ("CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
@@ -112,11 +113,11 @@ def _parsed_lines_cte() -> str:
              f"WHEN x.h IN ({names(kinds['timestamp'])}) THEN regexp_matches(x.v, '{DATE_TEXT}') "
              f"AND TRY_CAST(x.v AS DATE) IS NOT NULL ELSE true END")
     return f"""l AS (SELECT DISTINCT file_name, line_no, line FROM loan_csv_lines),
-hd AS (SELECT file_name, regexp_extract_all(',' || line, '{CSV_FIELD}', 1) AS raw FROM l WHERE line_no = 1),
+hd AS (SELECT file_name, regexp_extract_all(',' || line, '{csv_field}', 1) AS raw FROM l WHERE line_no = 1),
 hn AS (SELECT file_name, len(raw) AS hf,
               list_transform(raw, lambda f: {unq}) AS header FROM hd),
 dl AS (SELECT file_name, line_no, line,
-              list_transform(regexp_extract_all(',' || line, '{CSV_FIELD}', 1),
+              list_transform(regexp_extract_all(',' || line, '{csv_field}', 1),
                              lambda f: CASE WHEN ({unq}) IN ({tokens}) THEN NULL ELSE ({unq}) END) AS fields
        FROM l WHERE line_no > 1 AND NOT regexp_matches(line, '^\\s*$')),
 pl AS (SELECT dl.*, hn.header, hn.hf,

@@ -146,3 +146,13 @@ def test_change_summary_adds_up(spark):
     kept = ex.latest_records(xq.accepted_records(spark, tables_dir))
     per_month = {r.extract_date: r["count"] for r in kept.groupBy("extract_date").count().collect()}
     assert {r.extract_date: r.new_loans + r.status_changed + r.status_unchanged for r in summary} == per_month
+
+
+def test_long_quoted_field_is_split_whole(spark):
+    from pyspark.sql import functions as F
+
+    from loanlake.functions.parsing import split_csv_line
+
+    long = '"' + 'a,""' * 50_000 + '"'
+    row = spark.createDataFrame([(f"1,{long},2",)], "line string").select(split_csv_line(F.col("line"))).first()
+    assert row[0] == ["1", long, "2"]
