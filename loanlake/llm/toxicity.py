@@ -4,17 +4,15 @@ Every word is compared by its log-likelihood, given the word before it, under a
 model of toxic and a model of ordinary text.  A text is scored by the mean
 difference over its most toxic expressions, so neither its length nor the clean
 rest of a long text hides them.  Both
-models back off to continuation counts shared by the classes, so an expression
-that is rare in either class says little.
+models back off to continuation counts shared by the classes, which are taken
+from labelled and unlabelled documents alike.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from heapq import nlargest
-from math import log
 
 import numpy as np
 import pandas as pd
@@ -25,127 +23,186 @@ from loanlake.llm.labelled import labelled_sample
 from loanlake.llm.tables import fold, read_table
 
 WORD = re.compile(r"\w+")
-#: Taken from every count, which are numbers of documents; rarer expressions rest on the shared counts alone.
-DISCOUNT = 8.0
+#: Candidates for what is taken from every count of documents; cross-validation chooses.
+DISCOUNTS = (1.0, 2.0, 4.0, 8.0)
+FOLDS = 5
 #: A text is judged by this many of its most toxic expressions.
 EXPRESSIONS = 2
 SAMPLE_ROWS = 12_000
 REJECT_AT = 0.7
+#: Texts taken at a time, which bounds the memory of a task.
+CHUNK = 500
 
 
-def _pairs(text: np.ndarray, size: int) -> np.ndarray:
-    """The distinct pairs of neighbouring words of a text, each as one number."""
-    return np.unique(text[:-1] * size + text[1:])
+class Numbers(dict):
+    """Word numbers; a new word gets the next one."""
 
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
-def _text_counts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each value and the number of texts that have it."""
-    return np.unique(np.concatenate([np.array([], dtype=np.int64), *texts]), return_counts=True)
+
+@dataclass
+class Words:
+    """The words of some texts in order: text number, word number, and that of the word before (-1 at the start)."""
+
+    text: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+
+    def __getitem__(self, rows: np.ndarray) -> Words:
+        return Words(self.text[rows], self.word[rows], self.before[rows])
+
+
+def read_words(texts: list[str | None], numbers: Numbers) -> Words:
+    """The words of `texts`, each pair of neighbours once per text."""
+    parts = [(np.array([], np.int64),) * 3]
+    for i, text in enumerate(texts):
+        word = np.array([numbers[w] for w in WORD.findall((text or "").lower())], dtype=np.int64)
+        pair = np.unique((np.r_[-1, word[:-1]][:len(word)] + 1 << 32) | word)
+        parts.append((np.full(len(pair), i), pair & 0xFFFFFFFF, (pair >> 32) - 1))
+    text, word, before = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
+    return Words(text, word, before)
 
 
 class ClassModel:
     """Discounted word and word-pair shares of one class, and what is left to the lower order.
 
-    `texts` are arrays of positions in `vocabulary`.
+    `size` is the number of known words; the place after them stands for any other word.
     """
 
-    def __init__(self, texts: list[np.ndarray], vocabulary: list[str], discount: float):
-        words, counts = _text_counts([np.unique(text) for text in texts])
-        total = max(1, int(counts.sum()))
-        often = counts > discount
-        self.words = {vocabulary[w]: (n - discount) / total
-                      for w, n in zip(words[often].tolist(), counts[often].tolist())}
-        self.left = 1 - sum(self.words.values())
-        pairs, counts = _text_counts([_pairs(text, len(vocabulary)) for text in texts])
-        first, second = np.divmod(pairs, max(1, len(vocabulary)))
-        shares = (counts - discount) / np.bincount(first, counts)[first]
-        often = counts > discount
-        self.pairs = {(vocabulary[a], vocabulary[b]): share for a, b, share in zip(
-            first[often].tolist(), second[often].tolist(), shares[often].tolist())}
-        self.left_after = dict.fromkeys((before for before, _ in self.pairs), 1.0)
-        for (before, _), share in self.pairs.items():
-            self.left_after[before] -= share
-
-    def share(self, first: str | None, word: str, shared: float) -> float:
-        lower = self.words.get(word, 0.0) + self.left * shared
-        return self.pairs.get((first, word), 0.0) + self.left_after.get(first, 1.0) * lower
+    def __init__(self, words: Words, size: int, discount: float):
+        text_words = np.unique(words.text.astype(np.int64) * size + words.word)
+        counts = np.bincount(text_words % max(1, size), minlength=size + 1)
+        self.words = np.maximum(counts - discount, 0) / max(1, counts.sum())
+        self.left = 1 - self.words.sum()
+        inner = words.before >= 0
+        pairs, counts = np.unique(words.before[inner].astype(np.int64) * (size + 1) + words.word[inner], return_counts=True)
+        first = pairs // (size + 1)
+        shares = np.maximum(counts - discount, 0) / np.bincount(first, counts, size + 1)[first]
+        self.left_after = 1 - np.bincount(first, shares, size + 1)
+        # The last pair is one that no text has, so every search ends inside.
+        self.pairs = np.r_[pairs[shares > 0], np.iinfo(np.int64).max]
+        self.shares = np.r_[shares[shares > 0], 0.0]
+
+    def share(self, before: np.ndarray, word: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        pair = before.astype(np.int64) * len(self.words) + word
+        at = np.searchsorted(self.pairs, pair)
+        lower = self.words[word] + self.left * shared[word]
+        return np.where(self.pairs[at] == pair, self.shares[at], 0.0) + self.left_after[before] * lower
 
 
 @dataclass
 class ToxicityModel:
+    numbers: dict[str, int]
     toxic: ClassModel
     ordinary: ClassModel
-    #: For each word, its share of all distinct word pairs that it ends.
-    continuations: dict[str, float]
-    unseen: float
+    #: For each known word, its share of the distinct word pairs that end in one.
+    shared: np.ndarray
     slope: float = 1.0
     middle: float = 0.0
 
-    def evidence(self, text: str) -> float:
-        """The mean log-likelihood ratio of the most toxic distinct expressions; 0 without words."""
-        words = WORD.findall(text.lower())
-        if not words:
-            return 0.0
-        ratios, before = {}, None
-        for word in words:
-            shared = self.continuations.get(word, self.unseen)
-            ratio = log(self.toxic.share(before, word, shared) / self.ordinary.share(before, word, shared))
-            ratios[word] = max(ratio, ratios.get(word, ratio))
-            before = word
-        top = nlargest(EXPRESSIONS, ratios.values())
-        return sum(top) / len(top)
-
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.evidence(text or "") - self.middle), -30, 30))))
+    def evidence(self, words: Words, n_texts: int) -> np.ndarray:
+        """The mean log-likelihood ratio of each text's most toxic distinct words; 0 without words."""
+        size = len(self.shared) - 1
+        word, before = np.minimum(words.word, size), np.where(words.before < 0, size, np.minimum(words.before, size))
+        ratio = np.log(self.toxic.share(before, word, self.shared) / self.ordinary.share(before, word, self.shared))
+        total, found = np.zeros(n_texts), np.zeros(n_texts)
+        for _ in range(EXPRESSIONS):
+            best = np.full(n_texts, -np.inf)
+            np.maximum.at(best, words.text, ratio)
+            some = np.isfinite(best)
+            total[some] += best[some]
+            found += some
+            top, chosen = np.flatnonzero(np.isfinite(ratio) & (ratio == best[words.text])), np.full(n_texts, -1)
+            chosen[words.text[top]] = words.word[top]
+            ratio = np.where(words.word == chosen[words.text], -np.inf, ratio)
+        return total / np.maximum(found, 1)
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        evidence = self.evidence(read_words(texts, Numbers(self.numbers)), len(texts))
+        return 1 / (1 + np.exp(-np.clip(self.slope * (evidence - self.middle), -30, 30)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve through (x, y), both classes weighing the same, by Newton steps."""
+    """Slope and middle of a logistic curve through (x, y) by Newton steps."""
     design, weights = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
-    share = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (share * (y - p)) - 0.01 * weights
-        curve = (design * (share * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        slope = design.T @ (y - p) - 0.01 * weights
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -5, 5)
     return float(weights[0]), float(-weights[1] / weights[0]) if weights[0] else 0.0
 
 
-def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel | None:
+def _precision(evidence: np.ndarray, labels: np.ndarray) -> float:
+    """Average precision of ranking by evidence."""
+    hits = labels[np.argsort(-evidence, kind="stable")] == 1
+    return float((np.cumsum(hits) / np.arange(1, len(hits) + 1))[hits].mean())
+
+
+def fit_toxicity(sample: pd.DataFrame, continuations: Callable[[list[str]], np.ndarray]) -> ToxicityModel | None:
     """Fit on columns text and label (1 is toxic); None if a class is missing.
 
-    Half of the rows give the counts, the other half the curve from evidence to
-    probability; the final counts come from all rows.
+    `continuations` gives for each of some words the number of distinct words that
+    it follows.  The discount is the one that ranks left-out rows best, and the
+    curve from evidence to probability is fitted to the evidence of left-out rows.
     """
     if sample["label"].nunique() < 2:
         return None
     sample = sample.drop_duplicates("text")  # copies would make the words of one text look common
-    # Words are kept as numbers, which take a tenth of the memory.
-    numbers: dict[str, int] = {}
-    texts = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], dtype=np.int64)
-             for t in sample["text"]]
-    vocabulary = list(numbers)
-    labels = sample["label"].to_numpy()
+    numbers = Numbers()
+    words, labels = read_words(sample["text"].tolist(), numbers), sample["label"].to_numpy()
+    # A word of one text keeps no count of its own, so its shared count drops out of the comparison.
+    texts_of = np.bincount(np.unique(words.text.astype(np.int64) << 32 | words.word) & 0xFFFFFFFF, minlength=len(numbers))
+    common = np.flatnonzero(texts_of > min(DISCOUNTS))
+    names, ends = list(numbers), np.zeros(len(numbers) + 1)
+    ends[common] = continuations([names[i] for i in common])
+    shared = (ends + 0.5) / max(1.0, ends.sum())
 
     def model(rows: np.ndarray, discount: float) -> ToxicityModel:
-        toxic = ClassModel([texts[i] for i in rows if labels[i] == 1], vocabulary, discount)
-        ordinary = ClassModel([texts[i] for i in rows if labels[i] == 0], vocabulary, discount)
-        pairs, _ = _text_counts([_pairs(texts[i], len(vocabulary)) for i in rows])
-        size = max(1, len(pairs))
-        words, ends = np.unique(pairs % max(1, len(vocabulary)), return_counts=True)
-        shares = {vocabulary[w]: (n + 0.5) / size for w, n in zip(words.tolist(), ends.tolist())}
-        return ToxicityModel(toxic, ordinary, shares, 0.5 / size)
-
-    halves = np.random.default_rng(7).permutation(len(texts)) % 2
-    first, second = np.flatnonzero(halves == 0), np.flatnonzero(halves == 1)
-    half = model(first, DISCOUNT / 2)
-    evidence = np.array([half.evidence(sample["text"].iloc[i]) for i in second])
-    fitted = model(np.arange(len(texts)), DISCOUNT)
-    if len(set(labels[second])) == 2:
-        fitted.slope, fitted.middle = _logistic(evidence, labels[second].astype(float))
+        toxic, ordinary = (ClassModel(words[(rows & (labels == label))[words.text]], len(numbers), discount) for label in (1, 0))
+        return ToxicityModel(dict(numbers), toxic, ordinary, shared)
+
+    part = np.zeros(len(labels), int)
+    for label in (0, 1):
+        rows = np.flatnonzero(labels == label)
+        part[np.random.default_rng(7).permutation(rows)] = np.arange(len(rows)) % FOLDS
+    evidence = {}
+    for discount in DISCOUNTS:
+        evidence[discount] = np.zeros(len(labels))
+        for k in range(FOLDS):
+            left_out = model(part != k, discount).evidence(words[(part == k)[words.text]], len(labels))
+            evidence[discount][part == k] = left_out[part == k]
+    best = max(DISCOUNTS, key=lambda discount: _precision(evidence[discount], labels))
+    fitted = model(np.full(len(labels), True), best)
+    fitted.slope, fitted.middle = _logistic(evidence[best], labels.astype(float))
     return fitted
 
 
+def count_continuations(docs: DataFrame, words: list[str]) -> np.ndarray:
+    """For each of `words`, the number of distinct words that it follows anywhere in `docs`."""
+    known = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(words)})
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                numbers = Numbers()
+                found = read_words(batch["text"].iloc[at:at + CHUNK].tolist(), numbers)
+                places = np.array([known.value.get(word, -1) for word in numbers], dtype=np.int64)
+                hashes = pd.util.hash_array(np.array(list(numbers), dtype=object)).view(np.int64)
+                found = found[found.before >= 0]
+                found = found[places[found.word] >= 0]
+                pair = np.unique(found.word.astype(np.int64) << 32 | found.before)
+                yield pd.DataFrame({"word": places[pair >> 32], "before": hashes[pair & 0xFFFFFFFF]})
+
+    # One row per word of the list.
+    rows = docs.select("text").mapInPandas(pairs, "word int, before long").distinct().groupBy("word").count().toPandas()
+    counts = np.zeros(len(words))
+    counts[rows["word"].to_numpy(int)] = rows["count"]
+    return counts
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """`docs` with a column score (0 to 1); null and empty texts are scored as texts without words.
 
@@ -160,16 +217,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(shared.value.score).astype(float)
+            parts = [shared.value.score(texts.iloc[at:at + CHUNK].tolist()) for at in range(0, len(texts), CHUNK)]
+            yield pd.Series(np.concatenate([np.array([]), *parts]))
 
     return docs.withColumn("score", score("text"))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel | None:
-    """The model learnt from labelled documents outside fold 1 of 3, at most 12,000."""
-    return fit_toxicity(labelled_sample(
-        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), "toxic",
-        fold(F.col("doc_id"), 3) != 1, SAMPLE_ROWS))
+    """The model learnt outside fold 1 of 3: classes from at most 12,000 labelled documents, shared counts from all."""
+    docs, learnable = read_table(spark, tables_dir, "documents"), fold(F.col("doc_id"), 3) != 1
+    sample = labelled_sample(docs, read_table(spark, tables_dir, "labels"), "toxic", learnable, SAMPLE_ROWS)
+    return fit_toxicity(sample, lambda words: count_continuations(docs.where(learnable), words))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
