@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
-#: How often the texts that match neither leader of their bucket are given new leaders.
+#: How often texts that match neither leader of their bucket get new leaders before all remaining pairs are compared.
 PASSES = 3
 
 
@@ -113,32 +113,74 @@ def similarity(left: str | None, right: str | None) -> float:
 
 @F.pandas_udf(DoubleType())
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([similarity(a, b) for a, b in zip(left, right)], dtype=float)
+    found = []
+    for at in range(0, len(left), 512):
+        # Each distinct text is cut into shingles once, however many pairs it is in.
+        places, texts = pd.factorize(pd.concat([left.iloc[at:at + 512], right.iloc[at:at + 512]]))
+        text, shingle, weight = shingle_bags(list(texts))
+        ends = np.searchsorted(text, np.arange(len(texts) + 1))
+        bags = [(shingle[a:b], weight[a:b], weight[a:b].sum()) for a, b in zip(ends[:-1], ends[1:])]
+        for a, b in places.reshape(2, -1).T:
+            (one, counts, total), (other, other_counts, other_total) = bags[a], bags[b]
+            _, i, j = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+            shared = np.minimum(counts[i], other_counts[j]).sum()
+            found.append(shared / max(1, total + other_total - shared))
+    return pd.Series(found, dtype=float)
+
+
+@F.pandas_udf(LongType())
+def _size(texts: pd.Series) -> pd.Series:
+    """The number of shingles of each text, repeats included."""
+    return texts.map(lambda text: max(len(words_of(text)) - SHINGLE_WORDS + 1, 1)).astype("int64")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (node, leader) whose texts are similar enough, stored."""
+    compared = pairs.join(texts.select("node", F.col("text").alias("left")), "node") \
+        .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("right")), "leader")
+    return stored(compared.where(_similarity("left", "right") >= SIMILARITY).select("node", "leader"), "links")
 
 
 def _linked(texts: DataFrame) -> DataFrame:
     """Verified links (node, leader) between the distinct texts (node, text, keys).
 
-    In each bucket all texts are compared with its first and its last, never with
-    one another, so the work grows with the rows.  Texts that match neither are
-    compared again among themselves.
+    In each bucket all texts are first compared with its first and its last, and
+    those that match neither again among themselves, which joins large groups at
+    a cost that grows with the rows.  Then every pair of a bucket that is not yet
+    in one group is compared, so no link between texts of a bucket is missed.
     """
-    rows = texts.select("node", F.explode("keys").alias("key"))
-    links = None
+    buckets = texts.select("node", F.explode("keys").alias("key"))
+    rows, links, tested = buckets, None, None
     for _ in range(PASSES):
         leaders = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
         led = stored(rows.join(leaders, "key"), "buckets")
         pairs = led.select("node", F.explode(F.array("low", "high")).alias("leader")).where("node != leader") \
             .select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
-        compared = pairs.join(texts.select("node", F.col("text").alias("left")), "node") \
-            .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("right")), "leader")
-        found = stored(compared.where(_similarity("left", "right") >= SIMILARITY).select("node", "leader"), "links")
+        found = _verified(pairs, texts)
         links = found if links is None else links.unionByName(found)
+        tested = pairs if tested is None else tested.unionByName(pairs)
         either = found.unionByName(found.select(F.col("leader").alias("node"), F.col("node").alias("leader")))
         rows = led.where("node != low and node != high") \
             .join(either.withColumnRenamed("leader", "low"), ["node", "low"], "left_anti") \
             .join(either.withColumnRenamed("leader", "high"), ["node", "high"], "left_anti").select("node", "key")
-    return links
+    return links.unionByName(_verified(_untested(buckets, texts, links, tested), texts))
+
+
+def _untested(buckets: DataFrame, texts: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
+    """Pairs (node, leader) of a bucket that `links` do not join and that are not in `tested`.
+
+    Texts whose sizes differ too much to be similar are left out.
+    """
+    grouped = stored(buckets.join(components(links), "node", "left")
+                     .select("node", "key", F.coalesce("component", "node").alias("component")), "buckets")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = grouped.join(mixed.select("key"), "key", "left_semi")
+    sizes = texts.join(rows.select("node"), "node", "left_semi").select("node", _size("text").alias("size"))
+    rows = stored(rows.join(sizes, "node"), "buckets")
+    others = rows.select("key", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    near = (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-6)
+    pairs = rows.join(others, "key").where((F.col("node") > F.col("leader")) & (F.col("component") != F.col("other")) & near)
+    return pairs.select("node", "leader").distinct().join(tested, ["node", "leader"], "left_anti")
 
 
 def components(links: DataFrame) -> DataFrame:
