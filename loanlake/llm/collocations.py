@@ -1,17 +1,20 @@
 """Collocations: phrases of two or three words that occur together far more often than apart.
 
 Each task counts phrases in a trie of word numbers whose leaves are hash
-containers.  A container that grows too large bursts into two at a word border;
+containers.  A container that grows too large bursts into several at word borders;
 when all together hold too much, the largest subtrees leave the task as sorted
-runs, which a shuffle by phrase prefix merges.  A longer phrase is counted only where
-both phrases one word shorter are frequent, which a bit table of fixed size tells: it may
-let a rare phrase through but never stops a frequent one.
+runs, which a shuffle by phrase prefix merges.  Words and word pairs are first counted by
+hash alone.  The frequent ones are marked in a bit table of fixed size, and only phrases
+made of them are then counted in full: the table may let a rare phrase through but never
+stops a frequent one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -28,11 +31,13 @@ MIN_COUNT = 10
 INSIDE_PERCENT = 50
 TOP = 2000
 #: Words counted at a time, entries of a container before it bursts, and entries of a task before it spills.
-SLICE, BURST, HELD = 500_000, 50_000, 1_000_000
+SLICE, BURST, HELD = 500_000, 50_000, 1_500_000
 #: Bits of a word's number in a phrase code; three words fill 63 bits.
 WORD_BITS = 21
 #: The bit table of frequent phrases has 2 ** FILTER_BITS bits, 16 MB.
 FILTER_BITS = 27
+#: Phrases up to this length are counted by hash first.
+KNOWN_WORDS = 2
 _RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
 _PIECE_BYTES = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256)).lower()
@@ -68,24 +73,25 @@ class PhraseTrie:
         cuts = np.searchsorted(codes, self.starts[1:])
         parts = zip(np.r_[0, cuts], np.r_[cuts, len(codes)])
         for container, (a, b) in zip(self.containers, parts):
-            before = len(container)
-            for code, count in zip(codes[a:b].tolist(), counts[a:b].tolist()):
-                container[code] = container.get(code, 0) + count
+            before, added = len(container), codes[a:b].tolist()
+            sums = map(add, map(container.get, added, repeat(0)), counts[a:b].tolist())
+            container.update(zip(added, sums))
             self.held += len(container) - before
         for at in range(len(self.containers) - 1, -1, -1):
             if len(self.containers[at]) > BURST:
                 self.burst(at)
 
     def burst(self, at: int) -> None:
-        """Split a container near its middle where the first word changes, or else the second or third."""
-        codes = np.sort(np.fromiter(self.containers[at], np.int64, len(self.containers[at])))
+        """Deal a container to smaller ones that start where the first word changes, or else the second or third."""
+        full = self.containers[at]
+        codes = np.sort(np.fromiter(full, np.int64, len(full)))
         for shift in (2 * WORD_BITS, WORD_BITS, 0):
-            border = codes[len(codes) // 2] >> shift << shift
-            if border > codes[0]:
-                low = {c: n for c, n in self.containers[at].items() if c < border}
-                high = {c: n for c, n in self.containers[at].items() if c >= border}
-                self.containers[at:at + 1] = [low, high]
-                self.starts = np.insert(self.starts, at + 1, border)
+            borders = np.unique(codes[::BURST // 2] >> shift << shift)
+            borders = borders[borders > codes[0]]
+            if len(borders):
+                parts = np.split(codes, np.searchsorted(codes, borders))
+                self.containers[at:at + 1] = [dict(zip(part, map(full.get, part))) for part in map(np.ndarray.tolist, parts)]
+                self.starts = np.insert(self.starts, at + 1, borders)
                 return
 
     def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,12 +106,12 @@ class PhraseTrie:
             yield codes[order], np.fromiter(container.values(), np.int64, len(container))[order]
 
 
-def _places(hashes: list[np.ndarray]) -> np.ndarray:
-    """The place in the bit table of phrases given by the hashes of their words."""
-    place = np.zeros(len(hashes[0]), np.uint64)
+def _phrase_hashes(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash per phrase, from the hashes of its words in order."""
+    phrase = np.zeros(len(hashes[0]), np.uint64)
     for part in hashes:
-        place = mix(place ^ part)
-    return (place >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        phrase = mix(phrase ^ part)
+    return phrase
 
 
 def _word_hashes(groups: list[str], words: list[bytes]) -> np.ndarray:
@@ -136,24 +142,50 @@ def _slices(batches: Iterator[pa.RecordBatch], words: Words, overlap: int,
         yield np.concatenate(ids), np.concatenate(starts)
 
 
-def _phrases(ids: np.ndarray, starts: np.ndarray, lengths: range, table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    """The codes of all phrases of `lengths` words that start where `starts` allows and that `table` lets through."""
-    padded = np.r_[ids, np.zeros(max(lengths), np.int64)]
-    shifted = [padded[k:k + len(ids)] for k in range(max(lengths))]
-    whole, codes = starts, []
-    for length in range(1, max(lengths) + 1):
-        whole = whole & (shifted[length - 1] > 0)
-        if length in lengths:
-            at = np.flatnonzero(whole)
-            for first in (0, 1) if table is not None else ():
-                place = _places([hashes[shifted[k][at]] for k in range(first, first + length - 1)])
-                at = at[table[place >> 3] >> (place & 7) & 1 == 1]
-            codes.append(sum(shifted[k][at] << WORD_BITS * (2 - k) for k in range(length)))
-    return np.concatenate(codes)
-
-
-def phrase_runs(batches: Iterator[pa.RecordBatch], lengths: range, table: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of (lang, phrase, n) for the rows (lang, text) of one task; see `count_phrases`."""
+def _phrases(ids: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """The first, second, ... word numbers of all phrases of `length` words that may start where they do."""
+    padded = np.r_[ids, np.zeros(length, np.int64)]
+    shifted = [padded[k:k + len(ids)] for k in range(length)]
+    at = np.flatnonzero(np.logical_and.reduce([starts, *(s > 0 for s in shifted)]))
+    return [s[at] for s in shifted]
+
+
+def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(hash, n) of the words and word pairs in the rows (lang, text) of one task."""
+    words, held, hashes = Words(), [], np.zeros(0, np.uint64)
+
+    def counts() -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    for ids, starts in _slices(batches, words, KNOWN_WORDS - 1, Counter()):
+        new = slice(len(hashes), None)
+        hashes = np.r_[hashes, _word_hashes(words.groups[new], words.words[new])]
+        held += [_phrase_hashes([hashes[i] for i in _phrases(ids, starts, length)]) for length in range(1, KNOWN_WORDS + 1)]
+        if len(words.words) + 2 * SLICE > 1 << WORD_BITS:
+            words.clear()
+            hashes = hashes[:0]
+        if sum(map(len, held)) > 8 * SLICE:
+            yield counts()
+            held = []
+    if held:
+        yield counts()
+
+
+def _known(numbers: list[np.ndarray], table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether `table` has each phrase, or all pairs of a longer one."""
+    known, result = min(len(numbers), KNOWN_WORDS), np.full(len(numbers[0]), True)
+    for first in range(len(numbers) - known + 1):
+        place = _phrase_hashes([hashes[n] for n in numbers[first:first + known]]) >> np.uint64(64 - FILTER_BITS)
+        result &= table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+    return result
+
+
+def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of (lang, phrase, n) for the rows (lang, text) of one task, of phrases that `table` lets through.
+
+    An empty phrase counts all words of a language.
+    """
     words, trie, totals, hashes = Words(), PhraseTrie(), Counter(), np.zeros(0, np.uint64)
 
     def spilled(keep: int) -> Iterator[pa.RecordBatch]:
@@ -168,11 +200,15 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], lengths: range, table: np.nda
                 phrase = pc.if_else(pa.array(part > 0), longer, phrase)
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(parts[0])), phrase, pa.array(counts)], schema=_RUN)
 
-    for ids, starts in _slices(batches, words, max(lengths) - 1, totals):
-        if table is not None:
-            new = slice(len(hashes), None)
-            hashes = np.r_[hashes, _word_hashes(words.groups[new], words.words[new])]
-        trie.add(*np.unique(_phrases(ids, starts, lengths, table, hashes), return_counts=True))
+    for ids, starts in _slices(batches, words, max_words - 1, totals):
+        new = slice(len(hashes), None)
+        hashes = np.r_[hashes, _word_hashes(words.groups[new], words.words[new])]
+        codes = []
+        for length in range(1, max_words + 1):
+            numbers = _phrases(ids, starts, length)
+            kept = _known(numbers, table, hashes)
+            codes.append(sum(n[kept] << WORD_BITS * (2 - k) for k, n in enumerate(numbers)))
+        trie.add(*np.unique(np.concatenate(codes), return_counts=True))
         # The next slice may bring so many new words; their numbers must fit a phrase code.
         full = len(words.words) + 2 * SLICE + 100 > 1 << WORD_BITS
         yield from spilled(0 if full else HELD)
@@ -180,37 +216,38 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], lengths: range, table: np.nda
             words.clear()
             hashes = hashes[:0]
     yield from spilled(0)
-    if 1 in lengths:
-        yield pa.RecordBatch.from_pydict({"lang": list(totals), "phrase": [""] * len(totals), "n": list(totals.values())}, _RUN)
+    yield pa.RecordBatch.from_pydict({"lang": list(totals), "phrase": [""] * len(totals), "n": list(totals.values())}, _RUN)
 
 
-def count_phrases(docs: DataFrame, lengths: range, frequent: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, n): how often each phrase of `lengths` words occurs per language.
+def frequent_table(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit table of the hashes of all words and word pairs of `texts` (lang, text) that occur `min_count` times.
 
-    `docs` has lang and text without nulls.  With `frequent`, the bit table of the phrases
-    one word shorter, phrases that cannot be frequent are left out.
-    An empty phrase stands for the number of all words.
+    Its size is fixed, whatever their number.
     """
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
-    runs = docs.select("lang", "text").mapInArrow(lambda batches: phrase_runs(batches, lengths, table.value),
-                                                  "lang string, phrase string, n long")
-    return runs.repartition("lang", F.substring_index("phrase", " ", 2)).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def frequent_table(phrases: DataFrame) -> np.ndarray:
-    """The bit table of `phrases` (lang, phrase), of fixed size whatever their number."""
-    @F.pandas_udf("long")
-    def place(langs: pd.Series, texts: pd.Series) -> pd.Series:
-        split = [text.encode().split(b" ") for text in texts]
-        return pd.Series(_places([_word_hashes(langs.tolist(), list(part)) for part in zip(*split)]) if split else [], dtype="int64")
-
-    bits = phrases.select(place("lang", "phrase").alias("place")).groupBy(F.shiftright("place", 5).alias("at")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toPandas()
+    runs = texts.select("lang", "text").mapInArrow(hashed_counts, "hash long, n long")
+    frequent = runs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    bits = frequent.groupBy(F.shiftright(place, 5).alias("at")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 31 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << FILTER_BITS - 5, "<u4")
     table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     return table.view(np.uint8)
 
 
+def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """(lang, phrase, n) of the phrases of up to `max_words` words that occur at least `min_count` times.
+
+    `texts` has lang and text without nulls.  An empty phrase stands for the number of all words.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(frequent_table(texts, min_count))
+    runs = texts.select("lang", "text").mapInArrow(lambda batches: phrase_runs(batches, max_words, table.value),
+                                                   "lang string, phrase string, n long")
+    # Grouping by the prefix as well lets the sums use the same partitions.
+    merged = runs.withColumn("prefix", F.xxhash64("lang", F.substring_index("phrase", " ", 2))).repartition("prefix")
+    counts = merged.groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+
+
 def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The best `top` phrases of 2 to `max_words` (2 or 3) words per language.
 
@@ -223,10 +260,7 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = MIN_
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     length = F.size(F.split("phrase", " "))
-    counts = stored(count_phrases(texts, range(1, 3)).where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases")
-    if max_words > 2:
-        longer = count_phrases(texts, range(3, 4), frequent_table(counts.where(length == 2).select("lang", "phrase")))
-        counts = counts.unionByName(stored(longer.where(F.col("n") >= min_count), "phrases"))
+    counts = stored(count_phrases(texts, max_words, min_count), "phrases")
     parts = F.split("phrase", " ")
     several = counts.where(length > 1).withColumnRenamed("n", "a")
 

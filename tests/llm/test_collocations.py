@@ -62,9 +62,11 @@ def test_slices_bursts_and_runs_keep_counts(rows, monkeypatch, bits):
     joined = [("en", " ".join(t or "" for _, t in rows)), *rows]
     batch = pa.RecordBatch.from_pydict({"lang": [lang or "und" for lang, _ in joined], "text": [t for _, t in joined]})
 
+    everything = np.full(1 << collocations.FILTER_BITS - 3, 255, np.uint8)
+
     def counted():
         total = Counter()
-        for run in phrase_runs(iter([batch, batch]), range(1, 4), None):
+        for run in phrase_runs(iter([batch, batch]), 3, everything):
             for row in run.to_pylist():
                 total[row["lang"], row["phrase"]] += row["n"]
         return total
