@@ -101,6 +101,12 @@ def utc_month_start(ts: Column) -> Column:
     return utc_midnight(F.trunc(utc_date(ts), "month"))
 
 
+def utc_add_months(ts: Column, months: int) -> Column:
+    """The same UTC time of day so many calendar months later; a day the month lacks becomes its last."""
+    day = F.unix_date(F.add_months(utc_date(ts), months)).cast("long") * F.lit(86_400_000_000)
+    return F.timestamp_micros(day + F.pmod(F.unix_micros(ts), F.lit(86_400_000_000)))
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from start to end, rounded down."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(86_400_000_000)).cast("long")

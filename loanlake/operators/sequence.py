@@ -5,6 +5,9 @@ Events are range-partitioned on (key, time, id), so a key holding a third of
 all events is still spread over many tasks; the pair that crosses a
 partition border comes from a table with one row per partition.
 
+`next_matching` finds for each row the next row of its key that meets a
+condition, in the same way.
+
 `running_totals` gives, for every row, the sum of some columns over all rows
 before it in a total order.  It range-partitions on the order (the sampled
 bounds split even a single hot value), checkpoints to fix the partition of
@@ -63,6 +66,33 @@ def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
     return inside.unionByName(across)
 
 
+def next_matching(df: DataFrame, key: str, order: Sequence[str], matches: str, value: str,
+                  name: str, partitions: int | None = None) -> DataFrame:
+    """Add `name`: `value` of the first later row of the same key where `matches` is true.
+
+    Later means after the row in `order`; null when no later row matches.
+    Rows are range-partitioned on (key, order), so one very large key is spread
+    over many tasks.  What a key finds beyond its partition comes from a table
+    with at most one row per partition: the first match of the key that the
+    partition starts with.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, F.col(key), *[F.col(o) for o in order])
+                           .withColumn(_PART, F.spark_partition_id()))
+    # Backwards in time, the next match is the last one seen.
+    seen = Window.partitionBy(_PART, key).orderBy(*[F.desc(o) for o in order]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn(name, F.last(F.when(F.col(matches), F.col(value)), ignorenulls=True).over(seen))
+    starts = ranged.groupBy(_PART).agg(F.min(key).alias(key))
+    firsts = (ranged.where(F.col(matches)).join(F.broadcast(starts), [_PART, key])
+                    .groupBy(_PART, key).agg(F.min(F.struct(*order, F.col(value).alias("__v"))).alias("__first")))
+    heads = firsts.groupBy(key).agg(F.sort_array(F.collect_list(
+        F.struct(F.col(_PART).alias("part"), F.col("__first.__v").alias("v")))).alias("__heads"))
+    beyond = F.get(F.filter("__heads", lambda h: h["part"] > F.col(_PART)), F.lit(0))["v"]
+    return (inside.join(F.broadcast(heads), key, "left")
+                  .withColumn(name, F.coalesce(F.col(name), beyond)).select(*df.columns, name))
+
+
 def running_totals(df: DataFrame, order: Sequence[Column | str], values: Sequence[str],
                    groups: Sequence[str] = (), partitions: int | None = None,
                    prefix: str = "before_") -> DataFrame:

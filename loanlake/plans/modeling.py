@@ -27,7 +27,7 @@ from loanlake.operators.split import balanced_weights, features_per_split, strat
 from loanlake.operators.stages import FeatureAssembler, LoanCleaner
 from loanlake.plans.common import current, labelled, work_dir
 from loanlake.sources.files import load_model, save_model
-from loanlake.session import cut_lineage
+from loanlake.session import cut_lineage, path_exists
 
 
 def split_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,14 +50,23 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 class TrainedModel:
     """A fitted scoring pipeline with its held-out test rows and split report."""
 
-    def __init__(self, model: PipelineModel, test_rows: DataFrame, report: DataFrame,
-                 features: list[str], path: str):
+    def __init__(self, model: PipelineModel, split: DataFrame, path: str):
         self.model = model
-        self.test_rows = test_rows
-        self.report = report
-        self.features = features
+        self.split = split
         self.path = path
 
+    @property
+    def test_rows(self) -> DataFrame:
+        return self.split.where(F.col("split") == "test").drop("split")
+
+    @property
+    def report(self) -> DataFrame:
+        return split_report(self.split)
+
+    @property
+    def features(self) -> list[str]:
+        return self.model.stages[-2].getInputCols()
+
     @property
     def forest(self):
         return self.model.stages[-1]
@@ -70,60 +79,78 @@ def split_report(split: DataFrame) -> DataFrame:
         round_half_even(F.avg(F.col(CFG.label).cast("double")), 3).alias("default_rate"))
 
 
+def forest_classifier(forest: ForestConfig, n_features: int, label: str, weight: str | None = None) -> RandomForestClassifier:
+    """A forest over the vector column `features` with the given settings."""
+    rf = RandomForestClassifier(
+        featuresCol="features", labelCol=label,
+        numTrees=forest.num_trees, maxDepth=forest.max_depth, maxBins=forest.max_bins,
+        impurity="gini", bootstrap=True, subsamplingRate=forest.subsampling_rate,
+        minInstancesPerNode=forest.min_instances_per_node,
+        maxMemoryInMB=forest.max_memory_mb, cacheNodeIds=forest.cache_node_ids,
+        featureSubsetStrategy=features_per_split(n_features), seed=forest.seed)
+    return rf.setWeightCol(weight) if weight else rf
+
+
+def in_fixed_order(df: DataFrame, forest: ForestConfig, *keys: str) -> DataFrame:
+    """Training rows dealt by key to a fixed number of partitions and sorted.
+
+    The seeded forest then does not depend on how the input happened to be partitioned.
+    """
+    parts = forest.train_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
 def train_forest(featured: DataFrame, encoder, model_path: str,
                  forest: ForestConfig = DEFAULT_FOREST) -> TrainedModel:
     """Gate, split, weight and fit on a featured table; save the raw-loan scoring pipeline.
 
-    Training rows are repartitioned by key into a fixed number of
-    partitions and sorted, so the seeded forest does not depend on how the
-    input happened to be partitioned.
+    The rows with their split are saved beside the pipeline, so that a later job can
+    evaluate the model on the rows it has not seen.
     """
     gates.require_columns(featured, [CFG.label])
     gates.require_no_nulls(featured)
+    spark = featured.sparkSession
     features = [c for c in featured.columns if c not in (CFG.key, CFG.label)]
-    split = stratified_split(featured, CFG.label, CFG.key, forest.seed, forest.test_share)
-    split = cut_lineage(split)
+    split_path = split_folder(model_path)
+    stratified_split(featured, CFG.label, CFG.key, forest.seed, forest.test_share) \
+        .write.mode("overwrite").parquet(split_path)
+    split = spark.read.parquet(split_path)
     train = balanced_weights(split.where(F.col("split") == "train"), CFG.label, "weight")
-    parts = forest.train_partitions or int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train = train.repartition(parts, CFG.key).sortWithinPartitions(CFG.key)
     assembler = FeatureAssembler(inputCols=features, outputCol="features")
     # The forest makes several passes before it caches its own sample; give it
     # checkpointed vectors so those passes do not repeat the shuffle and sort.
-    vectors = cut_lineage(assembler.transform(train).select("features", CFG.label, "weight"))
-    rf = RandomForestClassifier(
-        featuresCol="features", labelCol=CFG.label, weightCol="weight",
-        numTrees=forest.num_trees, maxDepth=forest.max_depth, maxBins=forest.max_bins,
-        impurity="gini", bootstrap=True, subsamplingRate=forest.subsampling_rate,
-        minInstancesPerNode=forest.min_instances_per_node,
-        maxMemoryInMB=forest.max_memory_mb, cacheNodeIds=forest.cache_node_ids,
-        featureSubsetStrategy=features_per_split(len(features)), seed=forest.seed)
-    fitted = rf.fit(vectors)
+    vectors = cut_lineage(assembler.transform(in_fixed_order(train, forest, CFG.key)).select("features", CFG.label, "weight"))
+    fitted = forest_classifier(forest, len(features), CFG.label, "weight").fit(vectors)
     scoring = PipelineModel(stages=[LoanCleaner(labelAndFilter=False), encoder, assembler, fitted])
     save_model(scoring, model_path)
-    test_rows = split.where(F.col("split") == "test").drop("split")
-    return TrainedModel(scoring, test_rows, split_report(split), features, model_path)
+    return TrainedModel(scoring, split, model_path)
 
 
-def _model_folder(spark: SparkSession, tables_dir: str) -> str:
-    base = os.path.dirname(work_dir(spark, "model"))
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, f"default-forest-{tag}")
+def split_folder(model_path: str) -> str:
+    return model_path.rstrip("/") + "-rows"
 
 
-_TRAINED: dict[str, TrainedModel] = {}
+def model_folder(spark: SparkSession, tables_dir: str, name: str = "default-forest") -> str:
+    """Where the model of a folder of tables is kept unless the caller names a place."""
+    base = os.path.dirname(work_dir(spark, "model"))
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return os.path.join(base, f"{name}-{tag}")
 
 
-def train_default_model_job(spark: SparkSession, tables_dir: str,
-                            forest: ForestConfig = DEFAULT_FOREST) -> TrainedModel:
-    """Build features from the loan book, train, save; reused within a session."""
-    path = _model_folder(spark, tables_dir)
-    if path in _TRAINED:
-        return _TRAINED[path]
+def train_default_model_job(spark: SparkSession, tables_dir: str, forest: ForestConfig = DEFAULT_FOREST,
+                            model_path: str | None = None) -> TrainedModel:
+    """Build features from the loan book, train, and save over any earlier model."""
     from loanlake.plans.features import write_featured_table
     featured_path, encoder = write_featured_table(spark, tables_dir)
-    trained = train_forest(spark.read.parquet(featured_path), encoder, path, forest)
-    _TRAINED[path] = trained
-    return trained
+    return train_forest(spark.read.parquet(featured_path), encoder, model_path or model_folder(spark, tables_dir), forest)
+
+
+def saved_default_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> TrainedModel:
+    """The model last saved for these tables; it is trained first if there is none."""
+    path = model_path or model_folder(spark, tables_dir)
+    if not path_exists(spark, path):
+        return train_default_model_job(spark, tables_dir, model_path=path)
+    return TrainedModel(load_model(path), spark.read.parquet(split_folder(path)), path)
 
 
 def train_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,10 +178,9 @@ def score_loans(model: PipelineModel, loans: DataFrame, keep: tuple[str, ...] =
 
 def score_open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score current-book loans still open ('Current', 'In Grace Period') with the saved model."""
-    trained = train_default_model_job(spark, tables_dir)
-    model = load_model(trained.path)
+    trained = saved_default_model(spark, tables_dir)
     open_loans = current(spark, tables_dir).where(exact_in(F.col("loan_status"), OPEN_STATUSES))
-    return score_loans(model, open_loans)
+    return score_loans(trained.model, open_loans)
 
 
 def evaluate_scores(scored: DataFrame, label: str = "default") -> DataFrame:
@@ -164,7 +190,7 @@ def evaluate_scores(scored: DataFrame, label: str = "default") -> DataFrame:
 
 def evaluate_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trained model on its held-out test rows."""
-    trained = train_default_model_job(spark, tables_dir)
+    trained = saved_default_model(spark, tables_dir)
     assembled = trained.model.stages[2].transform(trained.test_rows)
     scored = probability_of_default(trained.forest.transform(assembled))
     return evaluate_scores(scored.select(CFG.label, "pd"))
@@ -172,7 +198,7 @@ def evaluate_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by their share of the forest's impurity reduction."""
-    trained = train_default_model_job(spark, tables_dir)
+    trained = saved_default_model(spark, tables_dir)
     weights = trained.forest.featureImportances.toArray().tolist()
     rows = list(zip(trained.features, [float(w) for w in weights]))
     df = spark.createDataFrame(rows, "feature string, importance double")

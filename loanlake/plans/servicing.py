@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.config import DEFAULT_STATUSES
-from loanlake.functions.columns import exact_in, whole_days_between
+from loanlake.functions.columns import exact_in, utc_month_start, whole_days_between
 from loanlake.operators.book import distinct_by, latest_rows
 from loanlake.operators.sequence import consecutive_pairs
 from loanlake.plans.common import tables, work_dir
@@ -65,13 +65,19 @@ def roll_rates(events: DataFrame) -> DataFrame:
     then pairs with a null side are skipped.  Events are range-partitioned on
     (loan, time, id), so one very active loan does not sit on one task.
     """
-    pairs = consecutive_pairs(events, "loan_id", ["event_time", "event_id"], ["loan_status"],
+    return _roll_shares(events, [])
+
+
+def _roll_shares(events: DataFrame, by: list[Column]) -> DataFrame:
+    """Status moves counted per `by` (columns over next_time), with their share of each starting status."""
+    events = events.select("loan_id", "event_time", "event_id", "loan_status", F.col("event_time").alias("time"))
+    pairs = consecutive_pairs(events, "loan_id", ["event_time", "event_id"], ["loan_status", "time"],
                               dedupe_on="event_id")
     moves = (pairs.where(F.col("loan_status").isNotNull() & F.col("next_loan_status").isNotNull())
-                  .groupBy(F.col("loan_status").alias("from_status"),
+                  .groupBy(*by, F.col("loan_status").alias("from_status"),
                            F.col("next_loan_status").alias("to_status"))
                   .agg(F.count(F.lit(1)).alias("transitions")))
-    total = F.sum("transitions").over(Window.partitionBy("from_status"))
+    total = F.sum("transitions").over(Window.partitionBy(*moves.columns[:len(by)], "from_status"))
     return moves.withColumn("share", F.col("transitions") / total)
 
 
@@ -91,6 +97,23 @@ FROM p WHERE nxt IS NOT NULL AND from_status IS NOT NULL AND to_status IS NOT NU
 GROUP BY from_status, to_status"""
 
 
+def roll_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roll-rate matrix of each reporting month, by the month of the later event."""
+    month = utc_month_start(F.col("next_time")).alias("month_start")
+    return _roll_shares(tables(spark, tables_dir).status_events, [month])
+
+
+ROLL_RATE_BY_MONTH_SQL = """WITH ev AS (SELECT DISTINCT * FROM loan_status_events),
+p AS (SELECT loan_status AS from_status,
+             lead(loan_status) OVER (PARTITION BY loan_id ORDER BY event_time, event_id) AS to_status,
+             lead(event_time) OVER (PARTITION BY loan_id ORDER BY event_time, event_id) AS next_time
+      FROM ev)
+SELECT date_trunc('month', next_time) AS month_start, from_status, to_status, count(*) AS transitions,
+  count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('month', next_time), from_status) AS share
+FROM p WHERE next_time IS NOT NULL AND from_status IS NOT NULL AND to_status IS NOT NULL
+GROUP BY 1, from_status, to_status"""
+
+
 def first_defaults(events: DataFrame) -> DataFrame:
     """When each loan first reached a default status, and days since its first event.
 

@@ -92,6 +92,6 @@ def run_open_loan_scoring(spark: SparkSession, tables_dir: str, folder: str,
 
 def stream_score_new_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open-loan rows scored as they arrive with the saved model, each row once."""
-    from loanlake.plans.modeling import train_default_model_job
-    trained = train_default_model_job(spark, tables_dir)
+    from loanlake.plans.modeling import saved_default_model
+    trained = saved_default_model(spark, tables_dir)
     return run_open_loan_scoring(spark, tables_dir, work_dir(spark, "score_stream"), trained.path)

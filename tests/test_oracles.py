@@ -7,8 +7,10 @@ import os
 import pytest
 
 from loanlake.plans import bureau as bq
+from loanlake.plans import drift as dq
 from loanlake.plans import extracts as xq
 from loanlake.plans import features as fq
+from loanlake.plans import horizon as hq
 from loanlake.plans import loss as lq
 from loanlake.plans import modeling as mq
 from loanlake.plans import profiling as pq
@@ -70,6 +72,13 @@ CASES = {
     "exposure_latest": (lq.exposure_latest, lq.EXPOSURE_LATEST_SQL),
     "expected_loss_by_loan": (lq.expected_loss_by_loan, lq.EXPECTED_LOSS_BY_LOAN_SQL),
     "expected_loss_by_grade": (lq.expected_loss_by_grade, lq.EXPECTED_LOSS_BY_GRADE_SQL),
+    "default_within_12_months": (hq.default_within_12_months, hq.DEFAULT_WITHIN_12_MONTHS_SQL),
+    "backtest_expected_loss": (lq.backtest_expected_loss, lq.BACKTEST_EXPECTED_LOSS_SQL),
+    "exposure_at_default": (lq.exposure_at_default, lq.EXPOSURE_AT_DEFAULT_SQL),
+    "default_curve_by_vintage": (rq.default_curve_by_vintage, rq.DEFAULT_CURVE_BY_VINTAGE_SQL),
+    "feature_drift_psi": (dq.feature_drift_psi, dq.FEATURE_DRIFT_PSI_SQL),
+    "expected_loss_by_vintage": (lq.expected_loss_by_vintage, lq.EXPECTED_LOSS_BY_VINTAGE_SQL),
+    "roll_rate_by_month": (sq.roll_rate_by_month, sq.ROLL_RATE_BY_MONTH_SQL),
     "quarantine_bad_lines": (xq.quarantine_bad_lines, xq.QUARANTINE_BAD_LINES_SQL),
     "ingest_loan_extract": (xq.ingest_loan_extract, xq.INGEST_LOAN_EXTRACT_SQL),
     "infer_extract_schema": (xq.infer_extract_schema, xq.INFER_EXTRACT_SCHEMA_SQL),
