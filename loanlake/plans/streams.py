@@ -11,10 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.plans import extracts
-from loanlake.plans.common import tables, work_dir
+from loanlake.plans.common import work_dir
 from loanlake.sources.files import load_model
 from loanlake.sources.tables import LOAN_BOOK, LOAN_CSV_LINES, STATUS_EVENTS
 from loanlake.streaming import jobs
@@ -24,8 +23,7 @@ def run_status_upsert(spark: SparkSession, tables_dir: str, folder: str) -> Data
     events = jobs.table_stream(spark, tables_dir, STATUS_EVENTS)
     jobs.start_status_upsert(events, os.path.join(folder, "state"),
                              os.path.join(folder, "checkpoint")).awaitTermination()
-    return jobs.compact_status_state(spark, os.path.join(folder, "state"),
-                                     os.path.join(folder, "table"))
+    return jobs.read_status_state(spark, os.path.join(folder, "state"))
 
 
 def stream_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,11 +39,9 @@ QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_
 def run_status_month_counts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     events = jobs.table_stream(spark, tables_dir, STATUS_EVENTS)
     output = os.path.join(folder, "counts")
-    q1, q2 = jobs.start_status_month_counts(events, output, os.path.join(folder, "late"),
-                                            os.path.join(folder, "checkpoint"))
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return jobs.final_month_counts(spark, tables(spark, tables_dir).status_events, output)
+    jobs.start_status_month_counts(events, output, os.path.join(folder, "late"),
+                                   os.path.join(folder, "checkpoint")).awaitTermination()
+    return jobs.close_month_counts(spark, output)
 
 
 def stream_status_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +82,7 @@ def run_open_loan_scoring(spark: SparkSession, tables_dir: str, folder: str,
     output = os.path.join(folder, "scores")
     jobs.start_open_loan_scoring(book, model, output,
                                  os.path.join(folder, "checkpoint")).awaitTermination()
-    return spark.read.parquet(output).select("loan_id", "extract_date", "loaded_at", "pd",
-                                             F.col("predicted").cast("int"))
+    return jobs.read_scores(spark, output)
 
 
 def stream_score_new_loans(spark: SparkSession, tables_dir: str) -> DataFrame:

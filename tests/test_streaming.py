@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -70,10 +71,10 @@ def test_status_upsert_resumes_after_stop(spark):
 
 
 def test_score_stream_scores_each_row_once(spark):
-    from loanlake.plans.modeling import score_loans, train_default_model_job
+    from loanlake.plans.modeling import score_loans, saved_default_model
     from loanlake.sources.files import load_model
     tables_dir = os.path.join(data_root(), "sf0.01")
-    trained = train_default_model_job(spark, tables_dir)
+    trained = saved_default_model(spark, tables_dir)
     got = st.stream_score_new_loans(spark, tables_dir)
     keys = ["loan_id", "extract_date", "loaded_at"]
     assert got.count() == got.select(*keys).distinct().count()
@@ -127,25 +128,88 @@ def test_late_events_go_to_late_table(spark):
     assert late.select("event_id").distinct().count() == late.count()
 
 
-def test_month_counts_resume_in_arrival_order(spark):
-    tables_dir = os.path.join(data_root(), "sf0.01")
-    events = pq.read_table(os.path.join(tables_dir, "loan_status_events.parquet")).sort_by("received_at")
-    work = tempfile.mkdtemp(prefix="run-")
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-    step = -(-events.num_rows // 4)
-    parts = [events.slice(i * step, step) for i in range(4)]
-    schema = spark.read.parquet(os.path.join(tables_dir, "loan_status_events.parquet")).schema
-    out, late, ck = (os.path.join(work, x) for x in ("counts", "late", "ck"))
-    for i, part in enumerate(parts):
-        pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
-        if i in (1, 3):
-            # Stop after two files have arrived, then resume from the checkpoint.
-            stream = jobs.folder_stream(spark, source, schema, max_files_per_trigger=1)
-            for q in jobs.start_status_month_counts(stream, out, late, ck):
-                q.awaitTermination()
-    got = jobs.final_month_counts(spark, spark.read.parquet(os.path.join(tables_dir,
-                                                                          "loan_status_events.parquet")), out)
+def _deliveries(table: str, way: str) -> str:
+    """A folder of files that hold the rows of a table in some order, one of them twice."""
+    rows, folder = pq.read_table(table), tempfile.mkdtemp(prefix="run-")
+    if way == "arrival":
+        rows = rows.sort_by("received_at")
+    elif way == "mixed":
+        rows = rows.take(np.random.default_rng(4).permutation(rows.num_rows))
+    step = -(-rows.num_rows // 4)
+    for i, at in enumerate((0, 1, 1, 2, 3)):
+        pq.write_table(rows.slice(at * step, step), os.path.join(folder, f"part-{i}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("way", ["arrival", "mixed"])
+def test_month_counts_hold_for_any_deliveries(spark, way):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    table = os.path.join(tables_dir, "loan_status_events.parquet")
+    source, work = _deliveries(table, way), tempfile.mkdtemp(prefix="run-")
+    stream = jobs.folder_stream(spark, source, spark.read.parquet(table).schema, max_files_per_trigger=1)
+    out = os.path.join(work, "counts")
+    jobs.start_status_month_counts(stream, out, os.path.join(work, "late"), os.path.join(work, "ck")).awaitTermination()
+    assert_same_rows(jobs.close_month_counts(spark, out), duck(tables_dir), st.STREAM_STATUS_MONTH_COUNTS_SQL)
+
+
+def test_month_is_published_after_its_grace_period(spark):
+    table = os.path.join(data_root(), "sf0.001", "loan_status_events.parquet")
+    source, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    events = spark.read.parquet(table).where("received_at < TIMESTAMP '2020-07-10 00:00:00'")
+    events.write.mode("overwrite").parquet(source)
+    out = os.path.join(work, "counts")
+    jobs.start_status_month_counts(jobs.folder_stream(spark, source, events.schema), out, os.path.join(work, "late"),
+                                   os.path.join(work, "ck")).awaitTermination()
+    published = {str(r.month_start)[:7] for r in jobs.read_month_counts(spark, out).collect()}
+    closed = {str(r.month_start)[:7] for r in jobs.close_month_counts(spark, out).collect()}
+    assert max(published) == "2020-05" and closed - published >= {"2020-06"}
+
+
+def test_month_counts_resume_after_closing(spark):
+    """Months published at the end of the input are corrected when more comes in."""
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    table, source, work = os.path.join(tables_dir, "loan_status_events.parquet"), tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, part in enumerate(_split_into_files(table, tempfile.mkdtemp(prefix="run-"), 2)):
+        os.link(part, os.path.join(source, f"{i}.parquet"))
+        stream = jobs.folder_stream(spark, source, spark.read.parquet(table).schema)
+        jobs.start_status_month_counts(stream, os.path.join(work, "counts"), os.path.join(work, "late"),
+                                       os.path.join(work, "ck")).awaitTermination()
+        got = jobs.close_month_counts(spark, os.path.join(work, "counts"))
     assert_same_rows(got, duck(tables_dir), st.STREAM_STATUS_MONTH_COUNTS_SQL)
-    emitted = spark.read.parquet(out)
-    assert emitted.count() == emitted.select("month_start", "loan_status").distinct().count()
+
+
+def test_scores_hold_for_any_deliveries(spark):
+    from loanlake.plans.modeling import saved_default_model
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    model = saved_default_model(spark, tables_dir).model
+    table = os.path.join(tables_dir, "loan_book.parquet")
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = jobs.folder_stream(spark, _deliveries(table, "mixed"), spark.read.parquet(table).schema, max_files_per_trigger=1)
+    jobs.start_open_loan_scoring(stream, model, os.path.join(work, "out"), os.path.join(work, "ck")).awaitTermination()
+    got, keys = jobs.read_scores(spark, os.path.join(work, "out")).select(*jobs.SCORE_KEYS), list(jobs.SCORE_KEYS)
+    book = spark.read.parquet(table)
+    want = book.where(F.col("loan_status").isin("Current", "In Grace Period")).select(*keys).distinct()
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_extract_file_split_over_triggers(spark):
+    """The lines of every file come in any order and batch, headers after their lines too."""
+    tables_dir = os.path.join(data_root(), "odd")
+    table = os.path.join(tables_dir, "loan_csv_lines.parquet")
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = jobs.folder_stream(spark, _deliveries(table, "mixed"), spark.read.parquet(table).schema, max_files_per_trigger=1)
+    jobs.start_extract_ingest(stream, os.path.join(work, "out"), os.path.join(work, "ck")).awaitTermination()
+    accepted, rejected = jobs.read_ingested(spark, os.path.join(work, "out"))
+    want_ok, want_bad = xq.accepted_records(spark, tables_dir), xq.quarantine_bad_lines(spark, tables_dir)
+    assert accepted.count() == want_ok.count() and accepted.exceptAll(want_ok.select(*accepted.columns)).isEmpty()
+    assert rejected.count() == want_bad.count() and rejected.exceptAll(want_bad.select(*rejected.columns)).isEmpty()
+
+
+def test_tables_stored_as_folders(spark):
+    """A table may be a folder of part files."""
+    tables_dir, copy = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    for name in ("loan_status_events", "loan_csv_lines"):
+        spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    assert_same_rows(st.stream_status_upsert(spark, copy), duck(tables_dir), st.STREAM_STATUS_UPSERT_SQL)
+    assert_same_rows(st.stream_status_month_counts(spark, copy), duck(tables_dir), st.STREAM_STATUS_MONTH_COUNTS_SQL)
+    assert_same_rows(st.stream_ingest_extract(spark, copy), duck(tables_dir), st.STREAM_INGEST_EXTRACT_SQL)
