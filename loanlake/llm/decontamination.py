@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -129,49 +130,61 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     one pass over `docs` each.
     """
     docs = docs.drop("n_words", "hit_runs", "item_ids")
-    schema = docs.sparkSession.createDataFrame([], "n_words long, hit_runs array<long>, item_ids array<string>").schema
-
-    @F.pandas_udf(schema)
+    blocks = _blocks(items)
+    first = next(blocks)
+    second = next(blocks, None)
+    if second is None:
+        return docs.withColumn("__found", _searching(docs, first, window)("text")) \
+            .select(*docs.columns, "__found.n_words", "__found.hit_runs", "__found.item_ids")
+    # Several passes: rows get a number that stays, and each pass stores only what it finds.
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    found = None
+    for block in chain((first, second), blocks):
+        hits = numbered.select("__row", _searching(docs, block, window)("text").alias("found")).select("__row", "found.*")
+        hits = stored(hits if found is None else hits.where(F.size("hit_runs") > 0), "passages")
+        found = hits if found is None else found.unionByName(hits)
+    merged = found.groupBy("__row").agg(
+        F.max("n_words").alias("n_words"), merge_runs(F.flatten(F.collect_list("hit_runs"))).alias("hit_runs"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+    return numbered.join(merged, "__row").select(*docs.columns, "n_words", "hit_runs", "item_ids")
+
+
+def _blocks(items: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
+    """The items in blocks of bounded size; at least one block."""
+    block, size = [], 0
+    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        if block and size + len(row[1] or "") > BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+        block.append((row[0] or "", row[1]))
+        size += len(row[1] or "")
+    yield block
+
+
+def _searching(docs: DataFrame, block: list[tuple[str, str | None]], window: int):
+    """A function that searches texts for the passages of one block; each block needs one of its own."""
+    shared = docs.sparkSession.sparkContext.broadcast(passages_of(block, window))
+
+    @F.pandas_udf("n_words long, hit_runs array<long>, item_ids array<string>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame(list(_search(texts.tolist(), shared.value)), columns=schema.names)
-
-    def blocks() -> Iterator[list]:
-        block, size = [], 0
-        for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-            block.append((row[0] or "", row[1]))
-            size += len(row[1] or "")
-            if size > BLOCK_BYTES:
-                yield block
-                block, size = [], 0
-        yield block
-
-    result = None
-    for block in blocks():
-        shared = docs.sparkSession.sparkContext.broadcast(passages_of(block, window))
-        if result is None:
-            result = docs.withColumn("found", search("text"))
-        else:
-            again = stored(result.withColumn("more", search("text")), "passages")
-            result = again.withColumn("found", F.struct(
-                F.col("found.n_words").alias("n_words"),
-                merge_runs(F.col("found.hit_runs"), F.col("more.hit_runs")).alias("hit_runs"),
-                F.array_sort(F.array_union("found.item_ids", "more.item_ids")).alias("item_ids"))).drop("more")
-    return result.select(*docs.columns, "found.n_words", "found.hit_runs", "found.item_ids")
+            yield pd.DataFrame(list(_search(texts.tolist(), shared.value)), columns=["n_words", "hit_runs", "item_ids"])
+
+    return search
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def merge_runs(left: pd.Series, right: pd.Series) -> pd.Series:
-    """The union of two lists of runs, each given as start and end after one another."""
-    def union(a, b) -> list[int]:
+def merge_runs(runs: pd.Series) -> pd.Series:
+    """The union of runs, each given as start and end after one another."""
+    def union(edges) -> list[int]:
         merged: list[int] = []
-        for start, end in sorted([*zip(a[::2], a[1::2]), *zip(b[::2], b[1::2])]):
+        for start, end in sorted(zip(edges[::2], edges[1::2])):
             if merged and start <= merged[-1]:
                 merged[-1] = max(merged[-1], end)
             else:
                 merged += [start, end]
         return merged
-    return pd.Series([union(a, b) for a, b in zip(left, right)])
+    return runs.map(union)
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from loanlake.llm import decontamination
 from loanlake.llm.chat import format_chats, read_chats, text_parts
 from loanlake.llm.decontamination import mark_contaminated, words_of
 from loanlake.llm.licenses import find_licenses
@@ -23,10 +25,13 @@ def test_chat_round_trip(spark):
     assert [tuple(t) for t in row.turns] == [(r, t or "") for r, t in turns]
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [8_000_000, 1])
+def test_passages_match_brute_force(spark, monkeypatch, block_bytes):
+    """Also where every item is searched in a pass of its own."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     item = " ".join(f"w{i}" for i in range(15))
     texts = [None, "", "x " + item + " y", " ".join(item.split()[:12]), "Short one", "a short ONE here", item + " " + item]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("found", F.lit("own"))
     items = spark.createDataFrame([(7, item), (8, "short one"), (9, None)], "item_id long, text string")
     for row in mark_contaminated(docs, items).collect():
         words, hit, found = words_of(texts[row.doc_id]), set(), set()
@@ -37,7 +42,7 @@ def test_passages_match_brute_force(spark):
                     if words[at:at + len(part)] == part:
                         hit.update(range(at, at + len(part)))
                         found.add(str(item_id))
-        assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(found))
+        assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(found)) and row.found == "own"
 
 
 def test_signature_estimates_similarity():
