@@ -27,7 +27,7 @@ GRAIN = 32
 TOLERANCE = 0.01
 #: It also stops after so many exchanges of patterns; any set of patterns places every piece.
 EXCHANGES = 1000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -94,24 +94,41 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     return plan
 
 
-def encode_by_word(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
-    """The ids of each text, for a tokenizer that drops white space and never joins words across it.
+def encode_by_word(tokenizer, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
+    """The ids of each text (little-endian, 4 bytes each), for a lower-casing tokenizer that drops white space,
+    never joins words across it, and keeps letters and punctuation apart.
 
     `known` keeps the ids of words between calls and is emptied when it is large.
     """
     if len(known) > KNOWN_WORDS:
         known.clear()
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    return [[i for word in words for i in known[word]] for words in split]
+    # Words that differ in case or closing punctuation share the ids of their letters.
+    parts = {word: _letters_and_end(word) for words in split for word in set(words).difference(known)}
+    new = list({part for pair in parts.values() for part in pair}.difference(known))
+    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+    known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
+    known.update((word, known[letters] + known[end]) for word, (letters, end) in parts.items() if end or letters != word)
+    return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def _letters_and_end(word: str) -> tuple[str, str]:
+    letters = word.rstrip(".,;:!?")
+    if not letters.isalpha():
+        return word, ""
+    return letters.lower() if letters.isascii() else letters, word[len(letters):]
+
+
+#: The ids of words by tokenizer file, kept as long as a Python worker lives.
+_KNOWN: dict[str, dict[str, bytes]] = {}
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document's token ids, cut every `capacity` tokens, with `end_id` last.
 
     `docs` has doc_id and text; a null text is empty, and every row is a document
-    of its own.  task, size and nth number the pieces of each planned size.
+    of its own.  Short pieces that follow one another are bundled.  task, size and
+    nth number the bundles of each planned size, and at orders the pieces of a bundle.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -119,27 +136,53 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[str, list[int]] = {}
-        task, seen = TaskContext.get().partitionId(), np.zeros(capacity // GRAIN + 2, dtype=np.int64)
+        known, end = _KNOWN.setdefault(tokenizer_path, {}), np.array([end_id], dtype="<u4").tobytes()
+        bundles = Bundles(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part, rows = batch.iloc[at:at + 128], []
                 for doc_id, encoded in zip(part["doc_id"], encode_by_word(tokenizer, part["text"].tolist(), known)):
-                    ids = np.array([*encoded, end_id], dtype="<u4")
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start:start + capacity]
-                        size = -(-len(piece) // GRAIN)
-                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),
-                                     task, size, seen[size]))
-                        seen[size] += 1
+                    ids = encoded + end
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start:start + 4 * capacity]
+                        rows += bundles.add((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
                 yield pd.DataFrame(rows, columns=names)
+        yield pd.DataFrame(bundles.close(), columns=names)
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "size", "nth"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "size", "nth", "at"]
     texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = texts.mapInPandas(cut, "doc_id string, " + ", ".join(f"{n} long" for n in names[1:]))
     return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
+class Bundles:
+    """Gathers short pieces of a task into bundles, which are placed whole, so that planning in steps wastes little."""
+
+    def __init__(self, task: int, capacity: int):
+        self.task, self.short, self.full = task, capacity // 8, capacity // 4
+        self.waiting, self.length = [], 0
+        self.seen = np.zeros(capacity // GRAIN + 2, dtype=np.int64)
+
+    def add(self, piece: tuple) -> list[tuple]:
+        """The finished rows once `piece` (with its length third) is taken in."""
+        if piece[2] > self.short:
+            return self._numbered([piece], piece[2])
+        done = self.close() if self.length + piece[2] > self.full else []
+        self.waiting.append(piece)
+        self.length += piece[2]
+        return done
+
+    def close(self) -> list[tuple]:
+        pieces, length = self.waiting, self.length
+        self.waiting, self.length = [], 0
+        return self._numbered(pieces, length) if pieces else []
+
+    def _numbered(self, pieces: list[tuple], length: int) -> list[tuple]:
+        size = -(-length // GRAIN)
+        self.seen[size] += 1
+        return [(*piece, self.task, size, self.seen[size] - 1, at) for at, piece in enumerate(pieces)]
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """`pieces` (as from `cut_documents`) with sequence_id and offset.
 
@@ -147,7 +190,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `capacity`, and offsets run from 0 without gaps.
     """
     pieces = stored(pieces, "pieces")
-    per_task = stored(pieces.groupBy("task", "size").agg(F.count("*").alias("n")), "piece-counts")
+    per_task = stored(pieces.groupBy("task", "size").agg((F.max("nth") + 1).alias("n")), "piece-counts")
     earlier = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("task", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     # One row per planned size: at most capacity / GRAIN.
@@ -173,9 +216,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.Series(result)
 
     placed = pieces.join(before, ["task", "size"]).withColumn("sequence_id", sequence("size", F.col("nth") + F.col("before")))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "task", "nth")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "task", "nth", "at")
     ends = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
-    return placed.withColumn("offset", ends - F.col("length")).drop("task", "size", "nth", "before")
+    return placed.withColumn("offset", ends - F.col("length")).drop("task", "size", "nth", "at", "before")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
