@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from loanlake.llm.decontamination import words_of
+from loanlake.llm.hashing import mix
 from loanlake.llm.tables import read_table, stored
 
 SHINGLE_WORDS = 5
@@ -29,14 +30,6 @@ SLOTS = BANDS * BAND_SLOTS
 PASSES = 3
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A random-looking 64-bit value for each input value."""
-    x = x + np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, shingle hash, count) of each distinct shingle, sorted by the first two.
 
@@ -54,7 +47,7 @@ def shingle_bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     first = starts[text] + np.arange(len(text)) - np.repeat(np.cumsum(n_shingles) - n_shingles, n_shingles)
     shingle = np.zeros(len(text), dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
-        shingle = _mix(shingle ^ hashes[first + k])
+        shingle = mix(shingle ^ hashes[first + k])
     order = np.lexsort((shingle, text))
     text, shingle = text[order], shingle[order]
     new = np.flatnonzero(np.r_[len(text) > 0, (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])][:len(text)])
@@ -68,7 +61,7 @@ def signatures(texts: list[str | None]) -> np.ndarray:
     low, size, blocks = 0, 1, []
     while (weight > low).any():
         reached = np.flatnonzero(weight > low)
-        blocks.append((text[reached], _mix(shingle[reached] ^ np.uint64(low)), weight[reached] - low,
+        blocks.append((text[reached], mix(shingle[reached] ^ np.uint64(low)), weight[reached] - low,
                        np.full(len(reached), size)))
         low, size = low + size, low + size
     if not blocks:
@@ -76,11 +69,11 @@ def signatures(texts: list[str | None]) -> np.ndarray:
     text, seed, covered, size = (np.concatenate(column) for column in zip(*blocks))
     time = np.zeros(len(text))
     while len(text):
-        seed = _mix(seed)
+        seed = mix(seed)
         time = time - np.log(((seed >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / size
         active = time < slots.max(axis=1)[text]
         text, seed, covered, size, time = (c[active] for c in (text, seed, covered, size, time))
-        place = _mix(seed ^ np.uint64(0x5851F42D4C957F2D))
+        place = mix(seed ^ np.uint64(0x5851F42D4C957F2D))
         level = (place >> np.uint64(32)) * 2.0 ** -32 * size
         lands = level < covered
         slot = (place & np.uint64(0xFFFFFFFF)) % np.uint64(SLOTS)
@@ -96,7 +89,7 @@ def _band_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             slots = signatures(texts.iloc[at:at + 512].tolist())
             bits, key = slots.view(np.uint64).reshape(-1, BANDS, BAND_SLOTS), np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_SLOTS):
-                key = _mix(key ^ bits[:, :, k])
+                key = mix(key ^ bits[:, :, k])
             keys += [row if known else [] for row, known in zip(key.view(np.int64).tolist(), np.isfinite(slots[:, 0]))]
         yield pd.Series(keys)
 
@@ -135,52 +128,64 @@ def _size(texts: pd.Series) -> pd.Series:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (node, leader) whose texts are similar enough, stored."""
-    compared = pairs.join(texts.select("node", F.col("text").alias("left")), "node") \
-        .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("right")), "leader")
+    """The pairs (node, leader) whose texts are similar enough, stored.
+
+    Only texts that are in a pair are moved.
+    """
+    paired = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    involved = texts.select("node", "text").join(paired, "node", "left_semi")
+    compared = pairs.join(involved.withColumnRenamed("text", "left"), "node") \
+        .join(involved.select(F.col("node").alias("leader"), F.col("text").alias("right")), "leader")
     return stored(compared.where(_similarity("left", "right") >= SIMILARITY).select("node", "leader"), "links")
 
 
+def _sizes_fit(size: str, other: str) -> Column:
+    """Texts whose numbers of shingles differ more than this can't be similar."""
+    return F.least(size, other) >= SIMILARITY * F.greatest(size, other) - 1e-6
+
+
 def _linked(texts: DataFrame) -> DataFrame:
-    """Verified links (node, leader) between the distinct texts (node, text, keys).
+    """Verified links (node, leader) between the distinct texts (node, text, size, keys).
 
     In each bucket all texts are first compared with its first and its last, and
     those that match neither again among themselves, which joins large groups at
     a cost that grows with the rows.  Then every pair of a bucket that is not yet
     in one group is compared, so no link between texts of a bucket is missed.
     """
-    buckets = texts.select("node", F.explode("keys").alias("key"))
-    rows, links, tested = buckets, None, None
+    rows, buckets, links, tested = texts.select("node", "size", F.explode("keys").alias("key")), None, None, None
     for _ in range(PASSES):
-        leaders = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        leaders = rows.groupBy("key").agg(F.min(F.struct("node", "size")).alias("low"), F.max(F.struct("node", "size")).alias("high")) \
+            .where("low.node < high.node")
         led = stored(rows.join(leaders, "key"), "buckets")
-        pairs = led.select("node", F.explode(F.array("low", "high")).alias("leader")).where("node != leader") \
-            .select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
+        # Buckets of one text are gone from here on.
+        buckets = led.select("node", "size", "key") if buckets is None else buckets
+        pairs = led.select("node", "size", F.explode(F.array("low", "high")).alias("other")) \
+            .where((F.col("node") != F.col("other.node")) & _sizes_fit("size", "other.size")) \
+            .select(F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("leader")).distinct()
         found = _verified(pairs, texts)
         links = found if links is None else links.unionByName(found)
         tested = pairs if tested is None else tested.unionByName(pairs)
         either = found.unionByName(found.select(F.col("leader").alias("node"), F.col("node").alias("leader")))
-        rows = led.where("node != low and node != high") \
+        rows = led.select("node", "size", "key", F.col("low.node").alias("low"), F.col("high.node").alias("high")) \
+            .where("node != low and node != high") \
             .join(either.withColumnRenamed("leader", "low"), ["node", "low"], "left_anti") \
-            .join(either.withColumnRenamed("leader", "high"), ["node", "high"], "left_anti").select("node", "key")
-    return links.unionByName(_verified(_untested(buckets, texts, links, tested), texts))
+            .join(either.withColumnRenamed("leader", "high"), ["node", "high"], "left_anti").select("node", "size", "key")
+    return links.unionByName(_verified(_untested(buckets, links, tested), texts))
 
 
-def _untested(buckets: DataFrame, texts: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
+def _untested(buckets: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
     """Pairs (node, leader) of a bucket that `links` do not join and that are not in `tested`.
 
     Texts whose sizes differ too much to be similar are left out.
     """
     grouped = stored(buckets.join(components(links), "node", "left")
-                     .select("node", "key", F.coalesce("component", "node").alias("component")), "buckets")
+                     .select("node", "size", "key", F.coalesce("component", "node").alias("component")), "buckets")
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = grouped.join(mixed.select("key"), "key", "left_semi")
-    sizes = texts.join(rows.select("node"), "node", "left_semi").select("node", _size("text").alias("size"))
-    rows = stored(rows.join(sizes, "node"), "buckets")
     others = rows.select("key", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    near = (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-6)
-    pairs = rows.join(others, "key").where((F.col("node") > F.col("leader")) & (F.col("component") != F.col("other")) & near)
-    return pairs.select("node", "leader").distinct().join(tested, ["node", "leader"], "left_anti")
+    pairs = rows.join(others, "key") \
+        .where((F.col("node") > F.col("leader")) & (F.col("component") != F.col("other")) & _sizes_fit("size", "other_size"))
+    return stored(pairs.select("node", "leader").distinct().join(tested, ["node", "leader"], "left_anti"), "pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -208,16 +213,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shared by several texts.  Existing columns group_id and class_id are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.drop("group_id", "class_id").withColumn("content", F.sha2(text.cast("binary"), 256))
-    distinct = docs.select("content", text.alias("text")).dropDuplicates(["content"])
+    docs = docs.drop("group_id", "class_id").withColumn("__content", F.sha2(text.cast("binary"), 256))
+    distinct = docs.select(F.col("__content").alias("content"), text.alias("text")).dropDuplicates(["content"])
     # Written once, so the numbers given to the texts stay as they are.
     texts = stored(distinct.select("content", "text", F.monotonically_increasing_id().alias("node"),
-                                   _band_keys("text").alias("keys")), "texts")
+                                   _size("text").alias("size"), _band_keys("text").alias("keys")), "texts")
     groups = texts.select("content", "node").join(components(_linked(texts)), "node", "left") \
         .select("content", F.coalesce("component", "node").alias("group_id"))
-    members = docs.select("doc_id", "content").join(groups, "content")
+    members = docs.select("doc_id", F.col("__content").alias("content")).join(groups, "content")
     classes = members.groupBy("group_id").agg(F.min("doc_id").alias("class_id"))
-    return docs.join(stored(groups.join(classes, "group_id"), "groups"), "content").drop("content")
+    known = stored(groups.join(classes, "group_id").withColumnRenamed("content", "__content"), "groups")
+    return docs.join(known, "__content").drop("__content")
 
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,6 @@ def test_groups_of_texts_that_share_a_long_passage(spark):
             if shared >= SIMILARITY * (len(left) + len(bags[j]) - shared):
                 wanted = [wanted[j] if group == wanted[i] else group for group in wanted]
     assert len(set(wanted)) == len(texts) // 2
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    found = {row.doc_id: row.class_id for row in group_near_duplicates(docs).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).selectExpr("*", "doc_id AS content")
+    found = {row.content: row.class_id for row in group_near_duplicates(docs).collect()}
     assert [found[i] for i in range(len(texts))] == wanted
