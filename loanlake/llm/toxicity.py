@@ -35,10 +35,17 @@ CHUNK = 500
 
 
 class Numbers(dict):
-    """Word numbers; a new word gets the next one."""
+    """Word numbers; a word that is not in `known` gets the next one."""
+
+    def __init__(self, known: dict[str, int] | None = None):
+        super().__init__()
+        self.known, self.next = known or {}, len(known or {})
 
     def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
+        number = self.known.get(word)
+        if number is None:
+            number, self.next = self.next, self.next + 1
+        self[word] = number
         return number
 
 
@@ -56,34 +63,76 @@ class Words:
 
 def read_words(texts: list[str | None], numbers: Numbers) -> Words:
     """The words of `texts`, each pair of neighbours once per text."""
-    parts = [(np.array([], np.int64),) * 3]
+    parts = [(np.array([], np.int32),) * 3]
     for i, text in enumerate(texts):
         word = np.array([numbers[w] for w in WORD.findall((text or "").lower())], dtype=np.int64)
         pair = np.unique((np.r_[-1, word[:-1]][:len(word)] + 1 << 32) | word)
-        parts.append((np.full(len(pair), i), pair & 0xFFFFFFFF, (pair >> 32) - 1))
-    text, word, before = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
-    return Words(text, word, before)
+        parts.append((np.full(len(pair), i, np.int32), (pair & 0xFFFFFFFF).astype(np.int32), ((pair >> 32) - 1).astype(np.int32)))
+    return Words(*(np.concatenate(column) for column in zip(*parts)))
+
+
+def _once_per_text(words: Words) -> np.ndarray:
+    """Each distinct word of each text, as text number * 2 ** 32 + word number."""
+    once = words.text.astype(np.int64) << 32 | words.word
+    once.sort()
+    return once[np.r_[True, once[1:] != once[:-1]][:len(once)]]
+
+
+class Sample:
+    """The words of the labelled texts, laid out so that counts over any of the texts are sums without sorting.
+
+    `size` is the number of common words, which are numbered first.  Other words
+    count in all totals but have no share of their own.
+    """
+
+    def __init__(self, words: Words, size: int, n_texts: int):
+        self.size = size
+        once = _once_per_text(words)
+        self.distinct = np.bincount(once >> 32, minlength=n_texts)
+        once = once[once & 0xFFFFFFFF < size]
+        self.text, self.word = (once >> 32).astype(np.int32), (once & 0xFFFFFFFF).astype(np.int32)
+        del once
+        after = (words.before >= 0) & (words.before < size)
+        self.after_text, self.after = words.text[after], words.before[after]
+        after &= words.word < size
+        # A pair of one text can have no share, however small the discount.
+        pairs = words.before[after] * np.int64(size + 1) + words.word[after]
+        pairs.sort()
+        again = pairs[1:][pairs[1:] == pairs[:-1]]
+        self.pairs = again[np.r_[True, again[1:] != again[:-1]][:len(again)]]
+        del pairs, again
+        texts, numbers, inner = [], [], np.flatnonzero(after)
+        for at in range(0, len(inner), 500_000):
+            rows = inner[at:at + 500_000]
+            pair = words.before[rows] * np.int64(size + 1) + words.word[rows]
+            number = np.minimum(np.searchsorted(self.pairs, pair), max(0, len(self.pairs) - 1))
+            kept = self.pairs[number] == pair if len(self.pairs) else np.zeros(len(pair), bool)
+            texts.append(words.text[rows[kept]])
+            numbers.append(number[kept].astype(np.int32))
+        self.pair_text, self.pair = (np.concatenate([np.zeros(0, np.int32), *part]) for part in (texts, numbers))
 
 
 class ClassModel:
     """Discounted word and word-pair shares of one class, and what is left to the lower order.
 
-    `size` is the number of known words; the place after them stands for any other word.
+    The place after the last common word stands for any other word.
     """
 
-    def __init__(self, words: Words, size: int, discount: float):
-        text_words = np.unique(words.text.astype(np.int64) * size + words.word)
-        counts = np.bincount(text_words % max(1, size), minlength=size + 1)
-        self.words = np.maximum(counts - discount, 0) / max(1, counts.sum())
+    def __init__(self, sample: Sample, texts: np.ndarray, discount: float):
+        """`texts` tells for each text of the sample whether it belongs to the class."""
+        size = sample.size
+        counts = np.bincount(sample.word[texts[sample.text]], minlength=size + 1)
+        self.words = np.maximum(counts - discount, 0) / max(1, sample.distinct[texts].sum())
         self.left = 1 - self.words.sum()
-        inner = words.before >= 0
-        pairs, counts = np.unique(words.before[inner].astype(np.int64) * (size + 1) + words.word[inner], return_counts=True)
+        total = np.bincount(sample.after[texts[sample.after_text]], minlength=size + 1)
+        counts = np.bincount(sample.pair[texts[sample.pair_text]], minlength=len(sample.pairs))
+        known = np.flatnonzero(counts > discount)
+        pairs = sample.pairs[known]
         first = pairs // (size + 1)
-        shares = np.maximum(counts - discount, 0) / np.bincount(first, counts, size + 1)[first]
+        shares = (counts[known] - discount) / total[first]
         self.left_after = 1 - np.bincount(first, shares, size + 1)
         # The last pair is one that no text has, so every search ends inside.
-        self.pairs = np.r_[pairs[shares > 0], np.iinfo(np.int64).max]
-        self.shares = np.r_[shares[shares > 0], 0.0]
+        self.pairs, self.shares = np.r_[pairs, np.iinfo(np.int64).max], np.r_[shares, 0.0]
 
     def share(self, before: np.ndarray, word: np.ndarray, shared: np.ndarray) -> np.ndarray:
         pair = before.astype(np.int64) * len(self.words) + word
@@ -153,16 +202,24 @@ def fit_toxicity(sample: pd.DataFrame, continuations: Callable[[list[str]], np.n
     sample = sample.drop_duplicates("text")  # copies would make the words of one text look common
     numbers = Numbers()
     words, labels = read_words(sample["text"].tolist(), numbers), sample["label"].to_numpy()
-    # A word of one text keeps no count of its own, so its shared count drops out of the comparison.
-    texts_of = np.bincount(np.unique(words.text.astype(np.int64) << 32 | words.word) & 0xFFFFFFFF, minlength=len(numbers))
-    common = np.flatnonzero(texts_of > min(DISCOUNTS))
-    names, ends = list(numbers), np.zeros(len(numbers) + 1)
-    ends[common] = continuations([names[i] for i in common])
+    del sample
+    # A word of one text keeps no count of its own, so it is left out of all tables; the common words are numbered first.
+    common = np.bincount(_once_per_text(words) & 0xFFFFFFFF, minlength=len(numbers)) > min(DISCOUNTS)
+    order = np.argsort(~common, kind="stable")
+    place = np.empty(len(order) + 1, np.int32)
+    place[order], place[-1] = np.arange(len(order)), -1
+    words.word, words.before = place[words.word], place[words.before]
+    names = [name for name, kept in zip(numbers, common) if kept]
+    del numbers
+    known = dict(zip(names, range(len(names))))
+    ends = np.r_[continuations(names), 0.0]
     shared = (ends + 0.5) / max(1.0, ends.sum())
 
+    counted = Sample(words, len(known), len(labels))
+
     def model(rows: np.ndarray, discount: float) -> ToxicityModel:
-        toxic, ordinary = (ClassModel(words[(rows & (labels == label))[words.text]], len(numbers), discount) for label in (1, 0))
-        return ToxicityModel(dict(numbers), toxic, ordinary, shared)
+        toxic, ordinary = (ClassModel(counted, rows & (labels == label), discount) for label in (1, 0))
+        return ToxicityModel(known, toxic, ordinary, shared)
 
     part = np.zeros(len(labels), int)
     for label in (0, 1):
