@@ -34,8 +34,8 @@ TOP = 2000
 SLICE, BURST, HELD = 500_000, 50_000, 1_500_000
 #: Bits of a word's number in a phrase code; three words fill 63 bits.
 WORD_BITS = 21
-#: The bit table of frequent phrases has 2 ** FILTER_BITS bits, 16 MB.
-FILTER_BITS = 27
+#: The bit table of frequent phrases has 2 ** FILTER_BITS bits, 4 MB.
+FILTER_BITS = 25
 #: Phrases up to this length are counted by hash first.
 KNOWN_WORDS = 2
 _RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
@@ -227,9 +227,9 @@ def frequent_table(texts: DataFrame, min_count: int) -> np.ndarray:
     runs = texts.select("lang", "text").mapInArrow(hashed_counts, "hash long, n long")
     frequent = runs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    bits = frequent.groupBy(F.shiftright(place, 5).alias("at")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 31 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << FILTER_BITS - 5, "<u4")
+    bits = frequent.groupBy(F.shiftright(place, 6).alias("at")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << FILTER_BITS - 6, "<i8")
     table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     return table.view(np.uint8)
 
