@@ -247,7 +247,8 @@ def count_continuations(docs: DataFrame, words: list[str]) -> np.ndarray:
                 numbers = Numbers()
                 found = read_words(batch["text"].iloc[at:at + CHUNK].tolist(), numbers)
                 places = np.array([known.value.get(word, -1) for word in numbers], dtype=np.int64)
-                hashes = pd.util.hash_array(np.array(list(numbers), dtype=object)).view(np.int64)
+                # 44 bits tell any words apart that one word follows, and take less room in the shuffle.
+                hashes = (pd.util.hash_array(np.array(list(numbers), dtype=object)) >> np.uint64(20)).view(np.int64)
                 found = found[found.before >= 0]
                 found = found[places[found.word] >= 0]
                 pair = np.unique(found.word.astype(np.int64) << 32 | found.before)
