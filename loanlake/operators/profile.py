@@ -83,7 +83,8 @@ def describe_numeric(df: DataFrame, exclude: Sequence[str] = ("loan_id",),
     pairs so one grouped aggregate covers them all.  Exact quartiles
     interpolate linearly between the closest ranks (position 1 + p(n - 1)) and
     are computed by `exact_quantiles`, which never holds a column in one
-    buffer; `exact=False` uses bounded approximate sketches instead.
+    buffer; `exact=False` uses bounded approximate sketches instead.  A column
+    without values has count 0, also in an empty table.
     """
     from loanlake.operators.quantiles import exact_quantiles
     cols = numeric_columns(df, exclude)
@@ -100,8 +101,9 @@ def describe_numeric(df: DataFrame, exclude: Sequence[str] = ("loan_id",),
         quart = pairs.groupBy("column_name").agg(q.alias("q")).select(
             "column_name", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
             F.col("q")[2].alias("p75"))
-    return stats.join(quart.select("column_name", "p25", "p50", "p75"), "column_name").select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").join(quart.select("column_name", "p25", "p50", "p75"), "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loanlake.operators import extracts as ex
 from loanlake.plans.common import current, tables, work_dir
-from loanlake.session import cut_lineage, path_exists
+from loanlake.session import path_exists
+from loanlake.sources.versions import latest_version, write_version
 
 UPSERT_COLUMNS = ("loan_id", "extract_date", "origin", "loan_status", "grade", "loan_amount",
                   "annual_income", "balance", "emp_title", "debt_to_income")
@@ -43,10 +44,10 @@ def ingest_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def ingest_loan_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed loan records of every accepted extract line, written to the loan table."""
+def ingest_loan_extract(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed loan records of every accepted extract line, added to the loan table at `output`."""
     accepted, _ = ingest_lines(tables(spark, tables_dir).loan_csv_lines,
-                               work_dir(spark, "loan_extract_ingest"))
+                               output or work_dir(spark, "loan_extract_ingest"))
     return accepted
 
 
@@ -66,22 +67,21 @@ def accepted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_into(spark: SparkSession, book: DataFrame, records: DataFrame, output: str) -> DataFrame:
-    """Merge extract records into a loan table and write the result to `output`.
+    """Merge extract records into the loan table kept at `output` and return it with each row's origin.
 
-    When `output` is also the table `book` was read from, the merged rows are
-    checkpointed first, cutting the plan from the files about to be replaced.
-    Returns the merged rows with their origin.
+    The table at `output` is the one merged into; `book` starts it where there is none yet.
+    The result is a new version of the table, so readers keep the old one until all of it is written.
     """
-    merged = cut_lineage(ex.merge_latest(book, records))
-    merged.drop("origin").write.mode("overwrite").parquet(output)
-    return merged
+    kept = latest_version(spark, output)
+    if kept is not None:
+        book = kept.drop("origin")
+    return write_version(ex.merge_latest(book, records), output)
 
 
-def upsert_loan_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current book merged with the accepted extract records, newest record per loan."""
-    merged = upsert_into(spark, tables(spark, tables_dir).loan_book,
-                         accepted_records(spark, tables_dir),
-                         work_dir(spark, "loan_book_merged"))
+def upsert_loan_extract(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Current book merged with the accepted extract records, newest record per loan, kept at `output`."""
+    merged = upsert_into(spark, tables(spark, tables_dir).loan_book, accepted_records(spark, tables_dir),
+                         output or work_dir(spark, "loan_book_merged"))
     return merged.select(*UPSERT_COLUMNS)
 
 

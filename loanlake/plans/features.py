@@ -155,7 +155,7 @@ FROM labelled_cohort"""
 
 def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """emp_length and debt_to_income filled with their exact labelled-cohort medians."""
-    cohort = labelled(spark, tables_dir)
+    cohort = cut_lineage(labelled(spark, tables_dir).select(CFG.key, *CFG.median))
     medians = feat.fit_medians(cohort, CFG.median)
     return feat.fill_values(cohort, medians).select("loan_id", *CFG.median)
 
@@ -205,14 +205,14 @@ FROM lv"""
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled cohort with each nominal column replaced by fitted booleans."""
-    cohort = labelled(spark, tables_dir)
+    cohort = cut_lineage(labelled(spark, tables_dir))
     levels = feat.fit_levels(cohort, CFG.nominal, CFG.max_levels)
     return feat.one_hot_encode(cohort, levels)
 
 
 def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade rank, one-hot columns, free-text drop, median and zero fill over the cohort."""
-    cohort = labelled(spark, tables_dir)
+    cohort = cut_lineage(labelled(spark, tables_dir))
     levels = feat.fit_levels(cohort, CFG.nominal, CFG.max_levels)
     medians = feat.fit_medians(cohort, CFG.median)
     return feat.encode_categoricals(cohort, levels, medians)
@@ -262,12 +262,12 @@ FLAG_VALUE_COUNTS_SQL = f"WITH {LABELLED_COHORT_CTE}\n" + "\nUNION ALL ".join(
 def featured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The featured table: labelled cohort, fitted encodings applied (lazy)."""
     from loanlake.operators.stages import fit_feature_model
-    cohort = labelled(spark, tables_dir)
+    cohort = cut_lineage(labelled(spark, tables_dir))
     return fit_feature_model(cohort).transform(cohort)
 
 
-def write_featured_table(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
-    """Build the featured table and write it; returns (path, fitted encoder).
+def write_featured_table(spark: SparkSession, tables_dir: str, fmt: str = "parquet", output: str | None = None):
+    """Build the featured table, check it and write it to `output`; returns (path, fitted encoder).
 
     The labelled cohort is checkpointed once, so fitting levels and medians
     and writing the table read it instead of recomputing the current book.
@@ -278,18 +278,19 @@ def write_featured_table(spark: SparkSession, tables_dir: str, fmt: str = "parqu
     encoder = fit_feature_model(cohort)
     featured = encoder.transform(cohort)
     gates.require_columns(featured, [CFG.label])
-    path = work_dir(spark, "featured_loans")
+    gates.require_no_nulls(featured)
+    path = output or work_dir(spark, "featured_loans")
     write_featured(featured, path, fmt)
     return path, encoder
 
 
-def build_featured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_featured_loans(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The whole feature job: raw loans to a labelled, null-free numeric table on disk.
 
-    Runs the steps in order, writes the table as Parquet in the job folder and
-    returns it as read back.
+    Runs the steps in order, writes the table as Parquet to `output`, or else to the
+    job folder, and returns it as read back.  Nothing is written if a cell is missing.
     """
-    path, _ = write_featured_table(spark, tables_dir)
+    path, _ = write_featured_table(spark, tables_dir, output=output)
     return spark.read.parquet(path)
 
 

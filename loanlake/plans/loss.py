@@ -144,6 +144,41 @@ SELECT d.loan_id, default_time, balance_at_default, s.as_of AS supplied_as_of, s
   s.ead - balance_at_default AS ead_error
 FROM d LEFT JOIN s USING (loan_id)"""
 
+def loss_after_default(events: DataFrame) -> DataFrame:
+    """The share of each defaulted loan's balance that was not paid back after its first default.
+
+    What the loan paid between its first default and its last event is recovered.
+    Interest counts as well, so the share may be below 0.  A missing figure, or a
+    balance of 0 or less, leaves what depends on it null.
+    """
+    is_default = exact_in(F.col("loan_status"), DEFAULT_STATUSES)
+    event = F.struct("event_time", "event_id", nan_to_null(F.col("balance")).alias("balance"),
+                     nan_to_null(F.col("paid_total")).alias("paid"))
+    ends = events.groupBy("loan_id").agg(F.min(F.when(is_default, event)).alias("first"), F.max(event).alias("last")) \
+        .where(F.col("first").isNotNull())
+    balance = F.col("balance_at_default")
+    return ends.select(
+        "loan_id", F.col("first.event_time").alias("default_time"), F.col("last.event_time").alias("last_event_time"),
+        F.col("first.balance").alias("balance_at_default"), (F.col("last.paid") - F.col("first.paid")).alias("recovered")) \
+        .withColumn("lgd", F.when(balance > 0, 1 - F.col("recovered") / balance))
+
+
+def loss_given_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed loss given default of every defaulted loan."""
+    return loss_after_default(tables(spark, tables_dir).status_events)
+
+
+LOSS_GIVEN_DEFAULT_SQL = """WITH e AS (
+  SELECT DISTINCT loan_id, event_id, event_time, loan_status, CASE WHEN NOT isnan(balance) THEN balance END AS balance,
+    CASE WHEN NOT isnan(paid_total) THEN paid_total END AS paid FROM loan_status_events),
+d AS (SELECT * FROM e WHERE loan_status IN ('Charged Off', 'Late (31-120 days)', 'Late (16-30 days)')
+      QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time, event_id) = 1),
+l AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC) = 1)
+SELECT loan_id, d.event_time AS default_time, l.event_time AS last_event_time, d.balance AS balance_at_default,
+  l.paid - d.paid AS recovered, CASE WHEN d.balance > 0 THEN 1 - (l.paid - d.paid) / d.balance END AS lgd
+FROM d JOIN l USING (loan_id)"""
+
+
 BACKTEST_CUTOFF = dt.datetime(2020, 3, 1, tzinfo=dt.timezone.utc)
 BACKTEST_MONTHS = 12
 

@@ -31,8 +31,8 @@ from loanlake.session import cut_lineage, path_exists
 
 
 def split_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled cohort with its train/test split."""
-    return stratified_split(labelled(spark, tables_dir), CFG.label, CFG.key,
+    """The keys and labels of the labelled cohort with their train/test split."""
+    return stratified_split(labelled(spark, tables_dir).select(CFG.key, CFG.label), CFG.label, CFG.key,
                             DEFAULT_FOREST.seed, DEFAULT_FOREST.test_share)
 
 
@@ -100,6 +100,16 @@ def in_fixed_order(df: DataFrame, forest: ForestConfig, *keys: str) -> DataFrame
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
+def training_vectors(train: DataFrame, assembler: FeatureAssembler, forest: ForestConfig) -> DataFrame:
+    """The feature vectors, labels and class weights of featured rows, in a fixed order.
+
+    Tree learners make several passes before they cache their own sample; with
+    checkpointed vectors those passes do not repeat the shuffle and sort.
+    """
+    weighted = balanced_weights(train, CFG.label, "weight")
+    return cut_lineage(assembler.transform(in_fixed_order(weighted, forest, CFG.key)).select("features", CFG.label, "weight"))
+
+
 def train_forest(featured: DataFrame, encoder, model_path: str,
                  forest: ForestConfig = DEFAULT_FOREST) -> TrainedModel:
     """Gate, split, weight and fit on a featured table; save the raw-loan scoring pipeline.
@@ -115,11 +125,8 @@ def train_forest(featured: DataFrame, encoder, model_path: str,
     stratified_split(featured, CFG.label, CFG.key, forest.seed, forest.test_share) \
         .write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)
-    train = balanced_weights(split.where(F.col("split") == "train"), CFG.label, "weight")
     assembler = FeatureAssembler(inputCols=features, outputCol="features")
-    # The forest makes several passes before it caches its own sample; give it
-    # checkpointed vectors so those passes do not repeat the shuffle and sort.
-    vectors = cut_lineage(assembler.transform(in_fixed_order(train, forest, CFG.key)).select("features", CFG.label, "weight"))
+    vectors = training_vectors(split.where(F.col("split") == "train"), assembler, forest)
     fitted = forest_classifier(forest, len(features), CFG.label, "weight").fit(vectors)
     scoring = PipelineModel(stages=[LoanCleaner(labelAndFilter=False), encoder, assembler, fitted])
     save_model(scoring, model_path)

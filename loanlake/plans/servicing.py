@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loanlake.config import DEFAULT_STATUSES
 from loanlake.functions.columns import exact_in, utc_month_start, whole_days_between
-from loanlake.operators.book import distinct_by, latest_rows
-from loanlake.operators.sequence import consecutive_pairs
+from loanlake.operators.book import distinct_by, extract_snapshots, latest_rows
+from loanlake.operators.sequence import consecutive_pairs, next_matching
 from loanlake.plans.common import tables, work_dir
 
 EVENT_COLUMNS = ("event_id", "loan_id", "event_time", "loan_status", "balance", "paid_total",
@@ -147,3 +147,47 @@ SELECT d.loan_id, f.first_event_time, d.event_time AS first_default_time, d.loan
   CAST(floor((epoch_us(d.event_time) - epoch_us(f.first_event_time)) / 86400000000) AS BIGINT)
     AS days_to_default
 FROM d JOIN f USING (loan_id)"""
+
+
+def compare_with_events(loan_book: DataFrame, events: DataFrame) -> DataFrame:
+    """Per extract, how many loans the book and the servicing events agree to be in default.
+
+    Each loan of an extract is compared with its latest event at or before the
+    extract.  Both are put in one order of time per loan, latest first, where that event is
+    the next one after the extract, so a loan with very many events spreads over many tasks.
+    """
+    def in_default(status):
+        return exact_in(status, DEFAULT_STATUSES)
+
+    snapshots = extract_snapshots(loan_book.select("loan_id", "extract_date", "loaded_at", "loan_status")) \
+        .select("loan_id", F.col("extract_date").alias("at"), F.lit(0).alias("is_event"), in_default(F.col("loan_status")).alias("defaulted"))
+    states = events.groupBy("loan_id", F.col("event_time").alias("at")).agg(F.max(F.struct("event_id", "loan_status")).alias("last")) \
+        .select("loan_id", "at", F.lit(1).alias("is_event"), in_default(F.col("last.loan_status")).alias("defaulted"))
+    timeline = snapshots.unionByName(states).withColumn("back", -F.unix_micros("at")).withColumn("matches", F.col("is_event") == 1)
+    found = next_matching(timeline, "loan_id", ["back", "is_event"], "matches", "defaulted", "by_event").where("is_event = 0")
+    book, event = F.col("defaulted"), F.col("by_event")
+    return found.groupBy(F.col("at").alias("extract_date")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_if(event.isNull()).alias("no_event"),
+        F.count_if(book & event).alias("both_default"), F.count_if(~book & ~event).alias("neither_default"),
+        F.count_if(book & ~event).alias("book_only"), F.count_if(~book & event).alias("events_only"))
+
+
+def reconcile_book_with_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the loan book with the servicing events on defaults, per extract."""
+    t = tables(spark, tables_dir)
+    return compare_with_events(t.loan_book, t.status_events)
+
+
+RECONCILE_BOOK_WITH_EVENTS_SQL = """WITH s AS (
+  SELECT loan_id, extract_date, coalesce(loan_status IN ('Charged Off', 'Late (31-120 days)', 'Late (16-30 days)'), false) AS book
+  FROM loan_book QUALIFY row_number() OVER (PARTITION BY loan_id, extract_date ORDER BY loaded_at DESC) = 1),
+j AS (SELECT s.*, e.event_id,
+        coalesce(e.loan_status IN ('Charged Off', 'Late (31-120 days)', 'Late (16-30 days)'), false) AS event
+      FROM s LEFT JOIN loan_status_events e ON e.loan_id = s.loan_id AND e.event_time <= s.extract_date
+      QUALIFY row_number() OVER (PARTITION BY s.loan_id, s.extract_date ORDER BY e.event_time DESC NULLS LAST, e.event_id DESC) = 1)
+SELECT extract_date, count(*) AS snapshots, count(*) FILTER (WHERE event_id IS NULL) AS no_event,
+  count(*) FILTER (WHERE event_id IS NOT NULL AND book AND event) AS both_default,
+  count(*) FILTER (WHERE event_id IS NOT NULL AND NOT book AND NOT event) AS neither_default,
+  count(*) FILTER (WHERE event_id IS NOT NULL AND book AND NOT event) AS book_only,
+  count(*) FILTER (WHERE event_id IS NOT NULL AND NOT book AND event) AS events_only
+FROM j GROUP BY extract_date"""

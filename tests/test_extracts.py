@@ -128,18 +128,21 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     tables_dir = os.path.join(data_root(), "sf0.01")
     book = spark.read.parquet(os.path.join(tables_dir, "loan_book.parquet"))
     records = xq.accepted_records(spark, tables_dir)
-    first = os.path.join(scratch_dir, "merged-1")
-    xq.upsert_into(spark, book, records, first)
-    again = os.path.join(scratch_dir, "merged-2")
-    xq.upsert_into(spark, spark.read.parquet(first), records, again)
-    a = spark.read.parquet(first)
-    b = spark.read.parquet(again)
+    table = os.path.join(scratch_dir, "merged")
+    a = xq.upsert_into(spark, book, records, table)
+    b = xq.upsert_into(spark, book, records, table)
     assert a.count() == b.count() == a.select("loan_id").distinct().count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     loans = book.select("loan_id").union(records.select("loan_id")).distinct().count()
     assert a.count() == loans
 
 
+def test_second_ingest_into_one_place_adds_nothing(spark, sf001, scratch_dir):
+    table = os.path.join(scratch_dir, "ingested")
+    first = xq.ingest_loan_extract(spark, sf001, table).count()
+    assert xq.ingest_loan_extract(spark, sf001, table).count() == first > 0
+
+
 def test_change_summary_adds_up(spark):
     tables_dir = os.path.join(data_root(), "sf0.01")
     summary = xq.extract_change_summary(spark, tables_dir).collect()

@@ -78,6 +78,8 @@ CASES = {
     "default_curve_by_vintage": (rq.default_curve_by_vintage, rq.DEFAULT_CURVE_BY_VINTAGE_SQL),
     "feature_drift_psi": (dq.feature_drift_psi, dq.FEATURE_DRIFT_PSI_SQL),
     "expected_loss_by_vintage": (lq.expected_loss_by_vintage, lq.EXPECTED_LOSS_BY_VINTAGE_SQL),
+    "loss_given_default": (lq.loss_given_default, lq.LOSS_GIVEN_DEFAULT_SQL),
+    "reconcile_book_with_events": (sq.reconcile_book_with_events, sq.RECONCILE_BOOK_WITH_EVENTS_SQL),
     "roll_rate_by_month": (sq.roll_rate_by_month, sq.ROLL_RATE_BY_MONTH_SQL),
     "quarantine_bad_lines": (xq.quarantine_bad_lines, xq.QUARANTINE_BAD_LINES_SQL),
     "ingest_loan_extract": (xq.ingest_loan_extract, xq.INGEST_LOAN_EXTRACT_SQL),
