@@ -26,8 +26,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
-#: How often texts that match neither leader of their bucket get new leaders before all remaining pairs are compared.
+#: How often texts that match neither leader of their bucket get new leaders before the remaining pairs are compared.
 PASSES = 3
+#: Shingles are ordered by frequency in a table of 2 ** PLACE_BITS counts, 8 MB whatever their number.
+PLACE_BITS = 20
 
 
 def shingle_bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,8 +151,8 @@ def _linked(texts: DataFrame) -> DataFrame:
 
     In each bucket all texts are first compared with its first and its last, and
     those that match neither again among themselves, which joins large groups at
-    a cost that grows with the rows.  Then every pair of a bucket that is not yet
-    in one group is compared, so no link between texts of a bucket is missed.
+    a cost that grows with the rows.  Then the texts of a bucket that are not yet in
+    one group are compared where they share a rare shingle, as all similar ones do.
     """
     rows, buckets, links, tested = texts.select("node", "size", F.explode("keys").alias("key")), None, None, None
     for _ in range(PASSES):
@@ -170,20 +172,65 @@ def _linked(texts: DataFrame) -> DataFrame:
             .where("node != low and node != high") \
             .join(either.withColumnRenamed("leader", "low"), ["node", "low"], "left_anti") \
             .join(either.withColumnRenamed("leader", "high"), ["node", "high"], "left_anti").select("node", "size", "key")
-    return links.unionByName(_verified(_untested(buckets, links, tested), texts))
+    return links.unionByName(_verified(_untested(buckets, links, tested, texts), texts))
 
 
-def _untested(buckets: DataFrame, links: DataFrame, tested: DataFrame) -> DataFrame:
-    """Pairs (node, leader) of a bucket that `links` do not join and that are not in `tested`.
+def _units(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) of every unit of weight: the first, second, ... copy of each shingle of a text."""
+    text, shingle, weight = shingle_bags(texts)
+    copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    return np.repeat(text, weight), mix(np.repeat(shingle, weight) ^ mix(copy.astype(np.uint64)))
+
+
+def _place_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many units of the texts of one task fall into each place of the frequency table."""
+    counts = np.zeros(1 << PLACE_BITS, np.int64)
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            units = _units(batch["text"].iloc[at:at + 512].tolist())[1]
+            counts += np.bincount((units >> np.uint64(64 - PLACE_BITS)).astype(np.int64), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"place": used, "n": counts[used]})
+
+
+def rarest_units(texts: list[str | None], frequency: np.ndarray) -> list[np.ndarray]:
+    """Per text its rarest units, so many that two texts of similarity `SIMILARITY` have one of them in common.
+
+    Similar texts share at least that part of each one's units, so in any common
+    order of all units the first ones of both can't be wholly different.
+    """
+    text, unit = _units(texts)
+    order = np.lexsort((unit, frequency[(unit >> np.uint64(64 - PLACE_BITS)).astype(np.int64)], text))
+    ends = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [unit[order[a:b - int(np.ceil(SIMILARITY * (b - a) - 1e-6)) + 1]].view(np.int64) if b > a else np.zeros(0, np.int64)
+            for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _untested(buckets: DataFrame, links: DataFrame, tested: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (node, leader) that may be similar, that `links` do not join and that are not in `tested`.
 
-    Texts whose sizes differ too much to be similar are left out.
+    Of the texts whose bucket holds several groups, those that share one of their
+    rarest shingles are paired.  No similar pair is lost, while texts that
+    only have a widespread passage in common don't meet.
     """
     grouped = stored(buckets.join(components(links), "node", "left")
                      .select("node", "size", "key", F.coalesce("component", "node").alias("component")), "buckets")
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = grouped.join(mixed.select("key"), "key", "left_semi")
-    others = rows.select("key", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    pairs = rows.join(others, "key") \
+    rows = grouped.join(mixed.select("key"), "key", "left_semi").select("node", "size", "component").distinct()
+    left = stored(texts.select("node", "text").join(rows, "node"), "ungrouped")
+    counts = left.select("text").mapInPandas(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(1 << PLACE_BITS, np.int64)
+    frequency[counts["place"]] = counts["n"]
+    table = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def rarest(batch: pd.Series) -> pd.Series:
+        return pd.Series([units for at in range(0, len(batch), 512)
+                          for units in rarest_units(batch.iloc[at:at + 512].tolist(), table.value)], dtype=object)
+
+    units = stored(left.select("node", "size", "component", F.explode(rarest("text")).alias("unit")), "units")
+    others = units.select("unit", F.col("node").alias("leader"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    pairs = units.join(others, "unit") \
         .where((F.col("node") > F.col("leader")) & (F.col("component") != F.col("other")) & _sizes_fit("size", "other_size"))
     return stored(pairs.select("node", "leader").distinct().join(tested, ["node", "leader"], "left_anti"), "pairs")
 

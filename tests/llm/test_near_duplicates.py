@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+
+from loanlake.llm import near_duplicates
 from loanlake.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, group_near_duplicates
 
 
@@ -28,3 +31,20 @@ def test_groups_of_texts_that_share_a_long_passage(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).selectExpr("*", "doc_id AS content")
     found = {row.content: row.class_id for row in group_near_duplicates(docs).collect()}
     assert [found[i] for i in range(len(texts))] == wanted
+
+
+def test_similar_texts_share_a_rare_unit():
+    """Whatever the frequencies say, no pair of similar texts may miss each other."""
+    rng = np.random.default_rng(5)
+    frequency = rng.integers(0, 4, 1 << near_duplicates.PLACE_BITS)
+    similar = 0
+    for _ in range(300):
+        words = rng.integers(0, 60, rng.integers(1, 80)).tolist()
+        other = [w if rng.random() > 0.02 else 99 for w in words] + [7] * int(rng.integers(0, 3))
+        pair = [" ".join(f"w{w}" for w in part) for part in (words, other)]
+        if near_duplicates.similarity(*pair) >= near_duplicates.SIMILARITY:
+            one, two = near_duplicates.rarest_units(pair, frequency)
+            assert np.intersect1d(one, two).size
+            similar += 1
+    assert similar > 50
+    assert [len(units) for units in near_duplicates.rarest_units([None, "", "a", "a b c d e f g h i"], frequency)] == [0, 0, 1, 2]
