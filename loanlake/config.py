@@ -191,7 +191,7 @@ class ForestConfig:
     test_share: float = 0.2
     min_instances_per_node: int = 1
     subsampling_rate: float = 1.0
-    # Partitions of the training rows; None uses the session's shuffle partitions.
+    # Partitions of the training rows; None derives them from the number of rows.
     train_partitions: int | None = None
     # Memory for node statistics per pass: more nodes split per pass over the data.
     max_memory_mb: int = 1024

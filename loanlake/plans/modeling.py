@@ -29,6 +29,11 @@ from loanlake.plans.common import current, labelled, work_dir
 from loanlake.sources.files import load_model, save_model
 from loanlake.session import cut_lineage, path_exists
 
+#: Training rows that are worth a task of their own, and those that fit in one.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 100_000
+#: Tasks that training gets before they have to grow with the rows.
+MAX_SMALL_TASKS = 48
+
 
 def split_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys and labels of the labelled cohort with their train/test split."""
@@ -91,12 +96,23 @@ def forest_classifier(forest: ForestConfig, n_features: int, label: str, weight:
     return rf.setWeightCol(weight) if weight else rf
 
 
+def training_partitions(rows: int) -> int:
+    """Partitions for so many training rows.
+
+    At each level every partition sends the statistics of all open nodes, whatever its
+    number of rows.  So small tables get few partitions, and their number stands still
+    until the rows of one would fill a task's memory.
+    """
+    return max(1, min(-(-rows // MIN_TASK_ROWS), MAX_SMALL_TASKS), -(-rows // MAX_TASK_ROWS))
+
+
 def in_fixed_order(df: DataFrame, forest: ForestConfig, *keys: str) -> DataFrame:
-    """Training rows dealt by key to a fixed number of partitions and sorted.
+    """Training rows dealt by key to a number of partitions that follows from their count, and sorted.
 
-    The seeded forest then does not depend on how the input happened to be partitioned.
+    The seeded forest then depends neither on how the input happened to be partitioned
+    nor on the session's settings.
     """
-    parts = forest.train_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = forest.train_partitions or training_partitions(df.count())
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loanlake.config import ForestConfig
 from loanlake.operators.split import balanced_weights, class_quotas, stratified_split
 from loanlake.plans import modeling as mq
 from loanlake.sources.files import load_model
@@ -89,3 +90,16 @@ def test_featured_csv_round_trip(spark):
     assert all(dict(back.dtypes)[c] == "boolean" for c in bools)
     cast = back.select(*[F.col(c).cast(t).alias(c) for c, t in parquet.dtypes])
     assert cast.exceptAll(parquet).count() == 0
+
+
+def test_training_partitions_follow_the_rows_and_not_the_session(spark):
+    """Each partition sends the statistics of all open nodes, so more of them must not come with a session's setting."""
+    rows = spark.range(20_000).withColumnRenamed("id", "loan_id")
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        assert mq.in_fixed_order(rows, ForestConfig(), "loan_id").rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    counts = [mq.training_partitions(n) for n in (0, 1, 8_001, 400_000, 4_000_000, 40_000_000)]
+    assert counts == [1, 1, 2, 48, 48, 400]
