@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -100,3 +103,17 @@ def test_interrupted_version_is_not_read(spark, scratch_dir):
     assert latest_version(spark, folder).count() == 3
     assert write_version(latest_version(spark, folder).where("id > 0"), folder).count() == 2
     assert latest_version(spark, folder).count() == 2
+
+
+def test_small_fits_run_at_the_same_time_and_large_ones_in_turn(spark):
+    together = threading.Barrier(2, timeout=60)
+    assert sorted(selection.at_once(spark, [together.wait, together.wait], 1_000)) == [0, 1]
+    running = threading.Lock()
+
+    def alone(result):
+        assert running.acquire(blocking=False)
+        time.sleep(0.1)
+        running.release()
+        return result
+
+    assert selection.at_once(spark, [partial(alone, n) for n in range(3)], selection.MAX_ROWS_AT_ONCE) == [0, 1, 2]
