@@ -117,3 +117,16 @@ def test_small_fits_run_at_the_same_time_and_large_ones_in_turn(spark):
         return result
 
     assert selection.at_once(spark, [partial(alone, n) for n in range(3)], selection.MAX_ROWS_AT_ONCE) == [0, 1, 2]
+
+
+def test_years_are_fitted_at_the_same_time(cohort, monkeypatch):
+    """The fits of two later years wait for each other, so they end only if both have begun."""
+    dated = cohort.withColumn("issue_month", F.concat(F.lit("Mar-"), (F.lit(2016) + F.col("loan_id") % 3).cast("int").cast("string")))
+    together, fit = threading.Barrier(2, timeout=120), selection.fit_models
+
+    def waiting(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(selection, "fit_models", waiting)
+    assert [r.test_year for r in selection.validate_by_year(dated, SMALL).orderBy("test_year").collect()] == [2017, 2018]
