@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlake.config import ForestConfig
@@ -119,6 +120,30 @@ def test_small_fits_run_at_the_same_time_and_large_ones_in_turn(spark):
     assert selection.at_once(spark, [partial(alone, n) for n in range(3)], selection.MAX_ROWS_AT_ONCE) == [0, 1, 2]
 
 
+def test_fitting_a_forest_does_not_wrap_its_trees(spark):
+    """Each wrapped tree costs many calls into the JVM; `trees` still gives them all."""
+    rows = spark.range(40).select(array_to_vector(F.array((F.col("id") % 7).cast("double"))).alias("features"),
+                                  (F.col("id") % 2).cast("int").alias("default"), F.lit(1.0).alias("weight"))
+    fitted = selection.random_forest(SMALL, 1).fit(rows)
+    assert "trees" not in vars(fitted)
+    assert len(fitted.trees) == SMALL.num_trees
+
+
+def test_held_out_rows_are_scored_while_other_parts_are_fitted(cohort, monkeypatch, scratch_dir):
+    """Scores are there when the fits end: no part is left to one long job afterwards."""
+    scored, together = [], selection.at_once
+
+    def watched(*args):
+        results = together(*args)
+        scored.extend(scores for _, scores in results)
+        return results
+
+    monkeypatch.setattr(selection, "at_once", watched)
+    selection.select_model(cohort, os.path.join(scratch_dir, "watched"), SMALL, {"random_forest": selection.random_forest})
+    assert len(scored) == selection.FOLDS + 1
+    assert all("Scan ExistingRDD" in s._jdf.queryExecution().toString() and "UDF" not in s._jdf.queryExecution().toString() for s in scored)
+
+
 def test_years_are_fitted_at_the_same_time(cohort, monkeypatch):
     """The fits of two later years wait for each other, so they end only if both have begun."""
     dated = cohort.withColumn("issue_month", F.concat(F.lit("Mar-"), (F.lit(2016) + F.col("loan_id") % 3).cast("int").cast("string")))
