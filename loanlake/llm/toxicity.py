@@ -78,11 +78,20 @@ def _once_per_text(words: Words) -> np.ndarray:
     return once[np.r_[True, once[1:] != once[:-1]][:len(once)]]
 
 
+def _counts(numbers: np.ndarray, per_text: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
+    """How often each of `size` numbers occurs in the chosen texts, in slices that bound the memory."""
+    chosen, counts = np.repeat(texts, per_text), np.zeros(size, np.int64)
+    for at in range(0, len(numbers), 500_000):
+        counts += np.bincount(numbers[at:at + 500_000][chosen[at:at + 500_000]], minlength=size)
+    return counts
+
+
 class Sample:
     """The words of the labelled texts, laid out so that counts over any of the texts are sums without sorting.
 
     `size` is the number of common words, which are numbered first.  Other words
-    count in all totals but have no share of their own.
+    count in all totals but have no share of their own.  Words stay in the order of
+    their texts, so numbers per text tell which words belong to which text.
     """
 
     def __init__(self, words: Words, size: int, n_texts: int):
@@ -90,10 +99,10 @@ class Sample:
         once = _once_per_text(words)
         self.distinct = np.bincount(once >> 32, minlength=n_texts)
         once = once[once & 0xFFFFFFFF < size]
-        self.text, self.word = (once >> 32).astype(np.int32), (once & 0xFFFFFFFF).astype(np.int32)
+        self.n_words, self.word = np.bincount(once >> 32, minlength=n_texts), (once & 0xFFFFFFFF).astype(np.int32)
         del once
         after = (words.before >= 0) & (words.before < size)
-        self.after_text, self.after = words.text[after], words.before[after]
+        self.n_after, self.after = np.bincount(words.text[after], minlength=n_texts), words.before[after]
         after &= words.word < size
         # A pair of one text can have no share, however small the discount.
         pairs = words.before[after] * np.int64(size + 1) + words.word[after]
@@ -101,15 +110,15 @@ class Sample:
         again = pairs[1:][pairs[1:] == pairs[:-1]]
         self.pairs = again[np.r_[True, again[1:] != again[:-1]][:len(again)]]
         del pairs, again
-        texts, numbers, inner = [], [], np.flatnonzero(after)
+        self.n_pairs, numbers, inner = np.zeros(n_texts, np.int64), [np.zeros(0, np.int32)], np.flatnonzero(after)
         for at in range(0, len(inner), 500_000):
             rows = inner[at:at + 500_000]
             pair = words.before[rows] * np.int64(size + 1) + words.word[rows]
             number = np.minimum(np.searchsorted(self.pairs, pair), max(0, len(self.pairs) - 1))
             kept = self.pairs[number] == pair if len(self.pairs) else np.zeros(len(pair), bool)
-            texts.append(words.text[rows[kept]])
+            self.n_pairs += np.bincount(words.text[rows[kept]], minlength=n_texts)
             numbers.append(number[kept].astype(np.int32))
-        self.pair_text, self.pair = (np.concatenate([np.zeros(0, np.int32), *part]) for part in (texts, numbers))
+        self.pair = np.concatenate(numbers)
 
 
 class ClassModel:
@@ -121,11 +130,11 @@ class ClassModel:
     def __init__(self, sample: Sample, texts: np.ndarray, discount: float):
         """`texts` tells for each text of the sample whether it belongs to the class."""
         size = sample.size
-        counts = np.bincount(sample.word[texts[sample.text]], minlength=size + 1)
+        counts = _counts(sample.word, sample.n_words, texts, size + 1)
         self.words = np.maximum(counts - discount, 0) / max(1, sample.distinct[texts].sum())
         self.left = 1 - self.words.sum()
-        total = np.bincount(sample.after[texts[sample.after_text]], minlength=size + 1)
-        counts = np.bincount(sample.pair[texts[sample.pair_text]], minlength=len(sample.pairs))
+        total = _counts(sample.after, sample.n_after, texts, size + 1)
+        counts = _counts(sample.pair, sample.n_pairs, texts, len(sample.pairs))
         known = np.flatnonzero(counts > discount)
         pairs = sample.pairs[known]
         first = pairs // (size + 1)
@@ -229,8 +238,10 @@ def fit_toxicity(sample: pd.DataFrame, continuations: Callable[[list[str]], np.n
     for discount in DISCOUNTS:
         evidence[discount] = np.zeros(len(labels))
         for k in range(FOLDS):
-            left_out = model(part != k, discount).evidence(words[(part == k)[words.text]], len(labels))
-            evidence[discount][part == k] = left_out[part == k]
+            fitted, left_out = model(part != k, discount), np.flatnonzero(part == k)
+            for at in range(0, len(left_out), CHUNK):
+                texts = np.isin(np.arange(len(labels)), left_out[at:at + CHUNK])
+                evidence[discount][texts] = fitted.evidence(words[texts[words.text]], len(labels))[texts]
     best = max(DISCOUNTS, key=lambda discount: _precision(evidence[discount], labels))
     fitted = model(np.full(len(labels), True), best)
     fitted.slope, fitted.middle = _logistic(evidence[best], labels.astype(float))

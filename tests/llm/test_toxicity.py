@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 
@@ -19,6 +21,23 @@ def test_words_of_few_toxic_texts_are_found():
     assert (model.score([*plain[440:], "", None]) < REJECT_AT).all()
 
 
+def test_fitting_needs_little_memory_beside_the_words():
+    rng = np.random.default_rng(6)
+    # Made-up words, about 1,000,000 in all.
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 20_000, 500)) for _ in range(2000)]
+    sample = pd.DataFrame({"text": texts, "label": (np.arange(2000) % 10 == 0).astype(int)})
+
+    def continuations(words):
+        tracemalloc.start()
+        return np.full(len(words), 10.0)
+
+    try:
+        fit_toxicity(sample, continuations)
+        assert tracemalloc.get_traced_memory()[1] < 38e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_continuations_of_all_documents(spark):
     texts = ["a b a b c", "C b", None, "", "b", "a b. d b"] * 3
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
