@@ -28,7 +28,7 @@ BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 #: How often texts that match neither leader of their bucket get new leaders before the remaining pairs are compared.
 PASSES = 3
-#: Shingles are ordered by frequency in a table of 2 ** PLACE_BITS counts, 8 MB whatever their number.
+#: Shingles are ordered by frequency in a table of 2 ** PLACE_BITS ranks, 1 MB whatever their number.
 PLACE_BITS = 20
 
 
@@ -193,6 +193,18 @@ def _place_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"place": used, "n": counts[used]})
 
 
+def frequency_ranks(texts: DataFrame) -> np.ndarray:
+    """For each place of the frequency table a rank from 0 to 255 that grows with the logarithm of its count.
+
+    Counts a twelfth apart may share a rank, which lets the driver hold one byte per place.
+    """
+    counts = texts.select("text").mapInPandas(_place_counts, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    ranks = counts.select("place", F.least(F.round(6 * F.log2("n")), F.lit(255)).cast("short").alias("rank")).where("rank > 0").toPandas()
+    table = np.zeros(1 << PLACE_BITS, np.uint8)
+    table[ranks["place"]] = ranks["rank"]
+    return table
+
+
 def rarest_units(texts: list[str | None], frequency: np.ndarray) -> list[np.ndarray]:
     """Per text its rarest units, so many that two texts of similarity `SIMILARITY` have one of them in common.
 
@@ -218,10 +230,7 @@ def _untested(buckets: DataFrame, links: DataFrame, tested: DataFrame, texts: Da
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = grouped.join(mixed.select("key"), "key", "left_semi").select("node", "size", "component").distinct()
     left = stored(texts.select("node", "text").join(rows, "node"), "ungrouped")
-    counts = left.select("text").mapInPandas(_place_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(1 << PLACE_BITS, np.int64)
-    frequency[counts["place"]] = counts["n"]
-    table = texts.sparkSession.sparkContext.broadcast(frequency)
+    table = texts.sparkSession.sparkContext.broadcast(frequency_ranks(left))
 
     @F.pandas_udf(ArrayType(LongType()))
     def rarest(batch: pd.Series) -> pd.Series:

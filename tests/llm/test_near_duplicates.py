@@ -33,6 +33,13 @@ def test_groups_of_texts_that_share_a_long_passage(spark):
     assert [found[i] for i in range(len(texts))] == wanted
 
 
+def test_frequency_table_has_one_byte_per_place(spark):
+    texts = ["a b c d e"] * 100 + ["f g h i j"] * 3 + ["k l m n o", None]
+    table = near_duplicates.frequency_ranks(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert table.nbytes == 1 << near_duplicates.PLACE_BITS
+    assert table[table > 0].tolist() in ([40, 10], [10, 40])
+
+
 def test_similar_texts_share_a_rare_unit():
     """Whatever the frequencies say, no pair of similar texts may miss each other."""
     rng = np.random.default_rng(5)
