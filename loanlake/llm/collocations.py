@@ -61,6 +61,24 @@ class Words:
         self.groups.extend([group] * len(new))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
+    def keep(self, kept: np.ndarray) -> np.ndarray:
+        """Forget those of the last `len(kept)` words that are not kept, and give the new number of every word.
+
+        A forgotten word gets the number of a border, as no phrase may hold it.
+        """
+        since = len(self.words) - len(kept)
+        place = np.r_[np.arange(since), np.where(kept, since + np.cumsum(kept) - 1, 0)]
+        latest = list(zip(self.groups[since:], self.words[since:], place[since:].tolist()))
+        del self.groups[since:], self.words[since:]
+        for group, word, number in latest:
+            if number:
+                self.numbers[group][word] = number
+                self.groups.append(group)
+                self.words.append(word)
+            else:
+                del self.numbers[group][word]
+        return place
+
 
 class PhraseTrie:
     """Counts by phrase code; its leaves, in order, are hash containers that each start at a word border."""
@@ -152,19 +170,16 @@ def _phrases(ids: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarra
 
 def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(hash, n) of the words and word pairs in the rows (lang, text) of one task."""
-    words, held, hashes = Words(), [], np.zeros(0, np.uint64)
+    words, held = Words(), []
 
     def counts() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     for ids, starts in _slices(batches, words, KNOWN_WORDS - 1, Counter()):
-        new = slice(len(hashes), None)
-        hashes = np.r_[hashes, _word_hashes(words.groups[new], words.words[new])]
+        hashes = _word_hashes(words.groups, words.words)
+        words.clear()
         held += [_phrase_hashes([hashes[i] for i in _phrases(ids, starts, length)]) for length in range(1, KNOWN_WORDS + 1)]
-        if len(words.words) + 2 * SLICE > 1 << WORD_BITS:
-            words.clear()
-            hashes = hashes[:0]
         if sum(map(len, held)) > 8 * SLICE:
             yield counts()
             held = []
@@ -186,7 +201,7 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.nda
 
     An empty phrase counts all words of a language.
     """
-    words, trie, totals, hashes = Words(), PhraseTrie(), Counter(), np.zeros(0, np.uint64)
+    words, trie, totals, hashes = Words(), PhraseTrie(), Counter(), np.zeros(1, np.uint64)
 
     def spilled(keep: int) -> Iterator[pa.RecordBatch]:
         if trie.held <= keep:
@@ -201,8 +216,10 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.nda
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(parts[0])), phrase, pa.array(counts)], schema=_RUN)
 
     for ids, starts in _slices(batches, words, max_words - 1, totals):
-        new = slice(len(hashes), None)
-        hashes = np.r_[hashes, _word_hashes(words.groups[new], words.words[new])]
+        # A rare word is in no frequent phrase, so only the frequent ones are remembered.
+        new = _word_hashes(words.groups[len(hashes):], words.words[len(hashes):])
+        frequent = _known([np.arange(len(new))], table, new)
+        hashes, ids = np.r_[hashes, new[frequent]], words.keep(frequent)[ids]
         codes = []
         for length in range(1, max_words + 1):
             numbers = _phrases(ids, starts, length)
@@ -214,7 +231,7 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.nda
         yield from spilled(0 if full else HELD)
         if full:
             words.clear()
-            hashes = hashes[:0]
+            hashes = hashes[:1]
     yield from spilled(0)
     yield pa.RecordBatch.from_pydict({"lang": list(totals), "phrase": [""] * len(totals), "n": list(totals.values())}, _RUN)
 

@@ -77,6 +77,16 @@ def test_slices_bursts_and_runs_keep_counts(rows, monkeypatch, bits):
     assert counted() == expected
 
 
+def test_rare_words_are_forgotten():
+    words = collocations.Words()
+    assert words.read("en", [b"a", b".", b"b", b"a"]).tolist()[1] == 0
+    first = words.words.index(b"a")
+    place = words.keep(np.array([w == b"a" for w in words.words[1:]]))
+    assert place[first] == 1 and words.words == [b"", b"a"] and set(words.numbers["en"]) == {b".", b"a"}
+    number = words.read("en", [b"b", b"a"])
+    assert words.keep(np.array([True]))[number].tolist() == [2, 1]
+
+
 def test_containers_stay_small(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 20)
     seen = PhraseTrie()
