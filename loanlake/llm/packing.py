@@ -28,6 +28,8 @@ TOLERANCE = 0.01
 #: It also stops after so many exchanges of patterns; any set of patterns places every piece.
 EXCHANGES = 1000
 KNOWN_WORDS = 1_000_000
+#: Documents encoded at a time, and new words joined for the tokenizer.
+BATCH, JOINED_WORDS = 1000, 512
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -106,12 +108,25 @@ def encode_by_word(tokenizer, texts: list[str], known: dict[str, bytes]) -> list
     # Words that differ in case or closing punctuation share the ids of their letters.
     parts = {word: _letters_and_end(word) for words in split for word in set(words).difference(known)}
     new = list({part for pair in parts.values() for part in pair}.difference(known))
-    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-    known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
+    # A text of many words is encoded in half the time of its single words; a full stop, which has an id of its own, tells them apart.
+    plain, dotted = [word for word in new if "." not in word], [word for word in new if "." in word]
+    known.update(zip(plain, _encode_joined(tokenizer, plain)))
+    encoded = tokenizer.encode_batch_fast(dotted, add_special_tokens=False)
+    known.update(zip(dotted, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
     known.update((word, known[letters] + known[end]) for word, (letters, end) in parts.items() if end or letters != word)
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+def _encode_joined(tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each of `words`, none of which holds a full stop."""
+    (stop,) = tokenizer.encode(".", add_special_tokens=False).ids
+    texts = [" . ".join(words[at:at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)]
+    for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        ids = np.array(encoded.ids, dtype="<u4")
+        stops, ids = (4 * np.flatnonzero(ids == stop)).tolist(), ids.tobytes()
+        yield from (ids[start:end] for start, end in zip([0, *(at + 4 for at in stops)], [*stops, len(ids)]))
+
+
 def _letters_and_end(word: str) -> tuple[str, str]:
     letters = word.rstrip(".,;:!?")
     if not letters.isalpha():
@@ -139,8 +154,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         known, end = _KNOWN.setdefault(tokenizer_path, {}), np.array([end_id], dtype="<u4").tobytes()
         bundles = Bundles(TaskContext.get().partitionId(), capacity)
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                part, rows = batch.iloc[at:at + 128], []
+            for at in range(0, len(batch), BATCH):
+                part, rows = batch.iloc[at:at + BATCH], []
                 for doc_id, encoded in zip(part["doc_id"], encode_by_word(tokenizer, part["text"].tolist(), known)):
                     ids = encoded + end
                     for start in range(0, len(ids), 4 * capacity):

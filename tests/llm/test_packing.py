@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loanlake.llm.packing import pack_texts
+from loanlake.llm.packing import encode_by_word, pack_texts
 from loanlake.llm.tables import tokenizer_file
 
 
@@ -38,6 +38,24 @@ def test_pieces_equal_the_tokenizer(spark):
     check(spark, odd)
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    tokenizer, encoded = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+
+    class Counting:
+        def encode(self, text, **options):
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdeéß", k=9)) for _ in range(3000)]
+    (ids,) = encode_by_word(Counting(), [" ".join(words)], {})
+    assert ids == np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert len(encoded) < 30
+
+
 @pytest.mark.parametrize("words", [(32, 32), (1, 700)])
 def test_sequences_are_nearly_full(spark, words):
     draw = random.Random(1)
