@@ -37,6 +37,18 @@ def test_split_exact_and_independent_of_partitioning(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_split_leaves_other_columns_in_place(spark):
+    """The rows of a wide table are not shuffled, and copies of a key don't change the sizes."""
+    rows = spark.range(500).selectExpr("if(id < 3, null, id) AS loan_id", "cast(id % 5 = 0 AS int) AS default", "id * 2 AS other")
+    wide = stratified_split(rows)
+    assert "Exchange" not in wide._jdf.queryExecution().executedPlan().toString()
+    narrow = stratified_split(rows.select("loan_id", "default"))
+    assert wide.drop("other").exceptAll(narrow).isEmpty() and wide.count() == 500
+    copies = stratified_split(rows.withColumn("loan_id", F.lit(7)))
+    for split in (wide, copies):
+        assert {r["default"]: r["count"] for r in split.where("split = 'test'").groupBy("default").count().collect()} == {0: 80, 1: 20}
+
+
 def test_weights_balance_classes(spark):
     tables_dir = os.path.join(data_root(), "sf0.01")
     train = mq.split_cohort(spark, tables_dir).where("split = 'train'").select("loan_id", "default")

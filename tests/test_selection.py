@@ -96,6 +96,13 @@ def test_monthly_run_again_changes_nothing(spark, sf001, scratch_dir):
     assert {"accepted", "rejected"} == {r.outcome for r in spark.read.parquet(f"{output}/extracts").select("outcome").distinct().collect()}
 
 
+def test_monthly_run_scores_only_renewed_loans_twice(spark, sf001, scratch_dir, monkeypatch):
+    scored, score = [], monthly.score_complete
+    monkeypatch.setattr(monthly, "score_complete", lambda trained, loans: scored.append(loans.count()) or score(trained, loans))
+    rows = monthly.score_monthly_extract(spark, sf001, os.path.join(scratch_dir, "month-once"))
+    assert sum(scored) <= rows.count() + latest_version(spark, os.path.join(scratch_dir, "month-once", "loan_book")).where("origin = 'extract'").count()
+
+
 def test_interrupted_version_is_not_read(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "versions")
     assert latest_version(spark, folder) is None
