@@ -9,6 +9,7 @@ patterns are then filled with the ranked pieces of each length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -96,29 +97,59 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
     return plan
 
 
-def encode_by_word(tokenizer, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
-    """The ids of each text (little-endian, 4 bytes each), for a lower-casing tokenizer that drops white space,
-    never joins words across it, and keeps letters and punctuation apart.
+#: Words of letters that stay letters of one code point each, however they are normalised, and the punctuation after them.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&]*)")
 
-    `known` keeps the ids of words between calls and is emptied when it is large.
+
+def for_letters(tokenizer):
+    """A tokenizer with the same model for lower-case letters between spaces and full stops.
+
+    Such words need no normalising and have no borders inside, which is most of a tokenizer's work.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+    light = Tokenizer(tokenizer.model)
+    light.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return light
+
+
+def encode_by_word(tokenizer, texts: list[str], known: dict[str, bytes], light=None) -> list[bytes]:
+    """The ids of each text (little-endian, 4 bytes each), for a lower-casing byte-level tokenizer that drops
+    white space, never joins words across it, and keeps letters and punctuation apart.
+
+    `known` keeps the ids of words between calls and is emptied when it is large.  `light`, as from
+    `for_letters`, gives the same ids for plain words in less time.
     """
     if len(known) > KNOWN_WORDS:
         known.clear()
+    known[""] = b""
     split = [text.replace("\n", " ").split(" ") for text in texts]
     # Words that differ in case or closing punctuation share the ids of their letters.
-    parts = {word: _letters_and_end(word) for words in split for word in set(words).difference(known)}
-    new = list({part for pair in parts.values() for part in pair}.difference(known))
-    # A text of many words is encoded in half the time of its single words; a full stop, which has an id of its own, tells them apart.
-    plain, dotted = [word for word in new if "." not in word], [word for word in new if "." in word]
-    known.update(zip(plain, _encode_joined(tokenizer, plain)))
-    encoded = tokenizer.encode_batch_fast(dotted, add_special_tokens=False)
-    known.update(zip(dotted, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
-    known.update((word, known[letters] + known[end]) for word, (letters, end) in parts.items() if end or letters != word)
+    letters, others, parts = set(), set(), []
+    for word in set().union(*split).difference(known):
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            start, end = plain[1].lower(), plain[2]
+            letters.add(start)
+            if end:
+                others.add(end)
+            if end or start != word:
+                parts.append((word, start, end))
+        else:
+            others.add(word)
+    letters, others = list(letters.difference(known)), list(others.difference(known))
+    known.update(zip(letters, _encode_letters(light or tokenizer, letters)))
+    encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+    known.update(zip(others, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
+    known.update((word, known[start] + known[end]) for word, start, end in parts)
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
-def _encode_joined(tokenizer, words: list[str]) -> Iterator[bytes]:
-    """The ids of each of `words`, none of which holds a full stop."""
+def _encode_letters(tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each of `words`, which are lower-case letters only.
+
+    A text of many words is encoded in half the time of its single words; a full stop, which has an id of its own, tells them apart.
+    """
     (stop,) = tokenizer.encode(".", add_special_tokens=False).ids
     texts = [" . ".join(words[at:at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)]
     for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -127,13 +158,6 @@ def _encode_joined(tokenizer, words: list[str]) -> Iterator[bytes]:
         yield from (ids[start:end] for start, end in zip([0, *(at + 4 for at in stops)], [*stops, len(ids)]))
 
 
-def _letters_and_end(word: str) -> tuple[str, str]:
-    letters = word.rstrip(".,;:!?")
-    if not letters.isalpha():
-        return word, ""
-    return letters.lower() if letters.isascii() else letters, word[len(letters):]
-
-
 #: The ids of words by tokenizer file, kept as long as a Python worker lives.
 _KNOWN: dict[str, dict[str, bytes]] = {}
 
@@ -151,12 +175,12 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known, end = _KNOWN.setdefault(tokenizer_path, {}), np.array([end_id], dtype="<u4").tobytes()
+        light, known, end = for_letters(tokenizer), _KNOWN.setdefault(tokenizer_path, {}), np.array([end_id], dtype="<u4").tobytes()
         bundles = Bundles(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             for at in range(0, len(batch), BATCH):
                 part, rows = batch.iloc[at:at + BATCH], []
-                for doc_id, encoded in zip(part["doc_id"], encode_by_word(tokenizer, part["text"].tolist(), known)):
+                for doc_id, encoded in zip(part["doc_id"], encode_by_word(tokenizer, part["text"].tolist(), known, light)):
                     ids = encoded + end
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start:start + 4 * capacity]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loanlake.llm.packing import encode_by_word, pack_texts
+from loanlake.llm.packing import encode_by_word, for_letters, pack_texts
 from loanlake.llm.tables import tokenizer_file
 
 
@@ -56,6 +56,22 @@ def test_new_words_are_encoded_many_at_a_time():
     assert len(encoded) < 30
 
 
+def test_plain_words_skip_normalising():
+    """Words of letters get the ids of the whole tokenizer without its slow part; every other word still goes through it."""
+    tokenizer, encoded = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+
+    class Whole:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    characters = [chr(c) for c in range(33, 0x3000) if not chr(c).isspace()]
+    words = [word for c in characters for word in (c, f"a{c}b", f"A{c}.", f"{c}{c}&&", f"Word{c}'s")]
+    ids = encode_by_word(Whole(), words, {}, for_letters(tokenizer))
+    assert ids == [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert not {"a", "aéb", "aßb"} & set(encoded)
+
+
 @pytest.mark.parametrize("words", [(32, 32), (1, 700)])
 def test_sequences_are_nearly_full(spark, words):
     draw = random.Random(1)
