@@ -3,10 +3,10 @@
 Each task counts phrases in a trie of word numbers whose leaves are hash
 containers.  A container that grows too large bursts into several at word borders;
 when all together hold too much, the largest subtrees leave the task as sorted
-runs, which a shuffle by phrase prefix merges.  Words and word pairs are first counted by
-hash alone.  The frequent ones are marked in a bit table of fixed size, and only phrases
-made of them are then counted in full: the table may let a rare phrase through but never
-stops a frequent one.
+runs, which a shuffle by phrase prefix merges.  All phrases are first counted by
+hash alone, which takes three bytes each in a shuffle.  The frequent ones are marked in a
+bit table of fixed size, and only phrases that it holds are then counted in full: the table
+may let a rare phrase through but never stops a frequent one.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ TOP = 2000
 SLICE, BURST, HELD = 500_000, 50_000, 1_500_000
 #: Bits of a word's number in a phrase code; three words fill 63 bits.
 WORD_BITS = 21
-#: The bit table of frequent phrases has 2 ** FILTER_BITS bits, 4 MB.
-FILTER_BITS = 25
-#: Phrases up to this length are counted by hash first.
-KNOWN_WORDS = 2
+#: The bit table of frequent phrases has 2 ** FILTER_BITS bits, 8 MB.
+FILTER_BITS = 26
+#: A phrase is first counted by a short hash: the number of a part, and three bytes that tell phrases apart there.
+PART_BITS, REST_BITS = 14, 24
 _RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
 _PIECE_BYTES = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256)).lower()
@@ -168,32 +168,72 @@ def _phrases(ids: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarra
     return [s[at] for s in shifted]
 
 
-def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(hash, n) of the words and word pairs in the rows (lang, text) of one task."""
+def hashed_phrases(batches: Iterator[pa.RecordBatch], max_words: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    """(part, rests) of the phrases of up to `max_words` words in the rows (lang, text) of one task.
+
+    `rests` holds the last three bytes of each phrase's short hash, once per occurrence but at most
+    `min_count` times, after which the phrase is known to be frequent.
+    """
     words, held = Words(), []
 
-    def counts() -> pa.RecordBatch:
+    def packed() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
-
-    for ids, starts in _slices(batches, words, KNOWN_WORDS - 1, Counter()):
+        found = np.repeat(found, np.minimum(n, min_count))
+        part = (found >> np.uint64(REST_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.r_[len(part) > 0, part[1:] != part[:-1]][:len(part)])
+        rests = np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3])
+        ends = (3 * np.r_[first, len(found)]).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(part[first]), pa.Array.from_buffers(
+            pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(rests)])], ["part", "rests"])
+
+    for ids, starts in _slices(batches, words, max_words - 1, Counter()):
         hashes = _word_hashes(words.groups, words.words)
         words.clear()
-        held += [_phrase_hashes([hashes[i] for i in _phrases(ids, starts, length)]) for length in range(1, KNOWN_WORDS + 1)]
+        for length in range(1, max_words + 1):
+            held.append(_phrase_hashes([hashes[i] for i in _phrases(ids, starts, length)]) >> np.uint64(64 - PART_BITS - REST_BITS))
         if sum(map(len, held)) > 8 * SLICE:
-            yield counts()
+            yield packed()
+            held = []
+    if held:
+        yield packed()
+
+
+def frequent_places(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """(at, bits): the 64-bit words of the bit table that have frequent phrases.
+
+    The rows (part, rests) are sorted by part, and all rows of a part are in one task.
+    """
+    def marked(found: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(found, return_counts=True)
+        place = found[n >= min_count] >> PART_BITS + REST_BITS - FILTER_BITS
+        at, first = np.unique(place >> 6, return_index=True)
+        bits = np.bitwise_or.reduceat(1 << (place & 63), first) if len(at) else at
+        return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(bits)], ["at", "bits"])
+
+    held = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        part, rests = batch.column(0).to_numpy(), batch.column(1)
+        sizes = pc.binary_length(rests).to_numpy() // 3
+        rest = np.frombuffer(b"".join(rests.to_pylist()), np.uint8).reshape(-1, 3).astype(np.int64)
+        found = np.repeat(part.astype(np.int64) << REST_BITS, sizes) | rest[:, 0] | rest[:, 1] << 8 | rest[:, 2] << 16
+        # The next batch may go on with the last part.
+        done = sizes[:np.searchsorted(part, part[-1])].sum()
+        if held and (done or part[0] != held[-1][-1] >> REST_BITS):
+            yield marked(np.concatenate([*held, found[:done]]))
             held = []
+        elif done:
+            yield marked(found[:done])
+        held.append(found[done:])
     if held:
-        yield counts()
+        yield marked(np.concatenate(held))
 
 
 def _known(numbers: list[np.ndarray], table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether `table` has each phrase, or all pairs of a longer one."""
-    known, result = min(len(numbers), KNOWN_WORDS), np.full(len(numbers[0]), True)
-    for first in range(len(numbers) - known + 1):
-        place = _phrase_hashes([hashes[n] for n in numbers[first:first + known]]) >> np.uint64(64 - FILTER_BITS)
-        result &= table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-    return result
+    """Whether `table` has each phrase."""
+    place = _phrase_hashes([hashes[n] for n in numbers]) >> np.uint64(64 - FILTER_BITS)
+    return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
 def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -236,18 +276,18 @@ def phrase_runs(batches: Iterator[pa.RecordBatch], max_words: int, table: np.nda
     yield pa.RecordBatch.from_pydict({"lang": list(totals), "phrase": [""] * len(totals), "n": list(totals.values())}, _RUN)
 
 
-def frequent_table(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit table of the hashes of all words and word pairs of `texts` (lang, text) that occur `min_count` times.
+def frequent_table(texts: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+    """A bit table of the hashes of all phrases of `texts` (lang, text) that occur `min_count` times.
 
     Its size is fixed, whatever their number.
     """
-    runs = texts.select("lang", "text").mapInArrow(hashed_counts, "hash long, n long")
-    frequent = runs.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    bits = frequent.groupBy(F.shiftright(place, 6).alias("at")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    hashed = texts.select("lang", "text").mapInArrow(lambda batches: hashed_phrases(batches, max_words, min_count),
+                                                     "part int, rests binary")
+    places = hashed.repartition("part").sortWithinPartitions("part") \
+        .mapInArrow(lambda batches: frequent_places(batches, min_count), "at int, bits long")
     table = np.zeros(1 << FILTER_BITS - 6, "<i8")
-    table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    for batch in places.toArrow().to_batches():
+        table[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return table.view(np.uint8)
 
 
@@ -256,7 +296,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
 
     `texts` has lang and text without nulls.  An empty phrase stands for the number of all words.
     """
-    table = texts.sparkSession.sparkContext.broadcast(frequent_table(texts, min_count))
+    table = texts.sparkSession.sparkContext.broadcast(frequent_table(texts, max_words, min_count))
     runs = texts.select("lang", "text").mapInArrow(lambda batches: phrase_runs(batches, max_words, table.value),
                                                    "lang string, phrase string, n long")
     # Grouping by the prefix as well lets the sums use the same partitions.

@@ -77,6 +77,32 @@ def test_slices_bursts_and_runs_keep_counts(rows, monkeypatch, bits):
     assert counted() == expected
 
 
+def test_only_frequent_phrases_are_counted_in_full(spark):
+    """Three frequent words and pairs don't let the rare phrases made of them through."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(25)], k=200)) for _ in range(40)] + ["new york city"] * 12
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    table = collocations.frequent_table(docs, 3, 10)
+    counts = Counter(" ".join(words[at:at + size]) for words in map(str.split, texts) for size in (1, 2, 3) for at in range(len(words) - size + 1))
+    frequent = {phrase for phrase, n in counts.items() if n >= 10}
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    found = {row["phrase"]: row["n"] for run in phrase_runs(iter([batch]), 3, table) for row in run.to_pylist() if row["phrase"]}
+    assert {phrase: found.get(phrase) for phrase in frequent} == {phrase: counts[phrase] for phrase in frequent}
+    assert len(found) <= len(frequent) + 5 < len(counts) / 5
+
+
+def test_parts_may_span_batches():
+    """However sorted rows are cut into batches, each phrase is counted once."""
+    rows = [(1, b"abc" * 2), (1, b"abcxyz"), (1, b"abc"), (2, b"abc" * 3), (3, b"abc"), (3, b"abc" * 3), (4, b"xyz")]
+
+    def marked(size):
+        table = pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "rests": pa.array([r[1] for r in rows], pa.binary())})
+        return [tuple(row.values()) for batch in collocations.frequent_places(iter(table.to_batches(size)), 4) for row in batch.to_pylist()]
+
+    assert len(marked(7)) == 2
+    assert all(marked(size) == marked(7) for size in range(1, 7))
+
+
 def test_rare_words_are_forgotten():
     words = collocations.Words()
     assert words.read("en", [b"a", b".", b"b", b"a"]).tolist()[1] == 0
