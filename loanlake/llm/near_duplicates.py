@@ -251,13 +251,15 @@ def components(links: DataFrame) -> DataFrame:
     labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "components")
     while True:
         offered = both.join(labels.select(F.col("node").alias("other"), "component"), "other").select("node", "component")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("via"))
+        # Only a node's own row has its label so far.
+        lowest = labels.withColumn("earlier", F.col("component")).unionByName(offered, allowMissingColumns=True) \
+            .groupBy("node").agg(F.min("component").alias("via"), F.min("earlier").alias("earlier"))
         # Follow the label's own label too, which halves long chains.
         jumped = lowest.join(labels.select(F.col("node").alias("via"), "component"), "via")
-        after = stored(jumped.select("node", F.least("via", "component").alias("component")), "components")
-        if after.exceptAll(labels).isEmpty():
-            return after
-        labels = after
+        after = stored(jumped.select("node", F.least("via", "component").alias("component"), "earlier"), "components")
+        labels = after.select("node", "component")
+        if after.where("component != earlier").isEmpty():
+            return labels
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -55,3 +55,12 @@ def test_similar_texts_share_a_rare_unit():
             similar += 1
     assert similar > 50
     assert [len(units) for units in near_duplicates.rarest_units([None, "", "a", "a b c d e f g h i"], frequency)] == [0, 0, 1, 2]
+
+
+def test_components_of_chains(spark):
+    """Every node gets the smallest node of its chain, however long and in whatever order the chain is linked."""
+    chains = [[5, 40, 7, 33, 9, 21, 6, 50, 8, 12], [100, 101], [3, 90, 2]]
+    links = spark.createDataFrame([(max(p), min(p)) for chain in chains for p in zip(chain, chain[1:])], "node long, leader long")
+    found = near_duplicates.components(links)
+    assert found.columns == ["node", "component"]
+    assert sorted(map(tuple, found.collect())) == sorted((node, min(chain)) for chain in chains for node in chain)
