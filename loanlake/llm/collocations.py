@@ -299,9 +299,9 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     table = texts.sparkSession.sparkContext.broadcast(frequent_table(texts, max_words, min_count))
     runs = texts.select("lang", "text").mapInArrow(lambda batches: phrase_runs(batches, max_words, table.value),
                                                    "lang string, phrase string, n long")
-    # Grouping by the prefix as well lets the sums use the same partitions.
-    merged = runs.withColumn("prefix", F.xxhash64("lang", F.substring_index("phrase", " ", 2))).repartition("prefix")
-    counts = merged.groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    # Grouping by the prefix as well lets the sums use the same partitions; it is not moved itself.
+    prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 2))
+    counts = runs.repartition(prefix).withColumn("prefix", prefix).groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
     return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
 
 
