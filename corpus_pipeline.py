@@ -13,7 +13,7 @@ from loanlake.llm.decontamination import mark_contaminated
 from loanlake.llm.near_duplicates import group_near_duplicates
 from loanlake.llm.packing import pack_texts
 from loanlake.llm.quality_model import KEEP_AT, quality_model, score_quality
-from loanlake.llm.tables import read_table, stored
+from loanlake.llm.tables import read_table, small_batches, stored
 from loanlake.llm.toxicity import REJECT_AT, score_toxicity, toxicity_model
 
 
@@ -59,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
     return docs

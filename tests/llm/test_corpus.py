@@ -13,6 +13,7 @@ from loanlake.llm.licenses import find_licenses
 from loanlake.llm.near_duplicates import signatures, similarity
 from loanlake.llm.packing import plan_patterns
 from loanlake.llm.quality_rules import apply_rules
+from loanlake.llm.tables import small_batches
 
 
 def test_chat_round_trip(spark):
@@ -77,3 +78,12 @@ def test_packing_plan_places_every_piece_once():
         assert (sum(times * pattern for times, pattern in plan) == demand).all()
         assert all(pattern @ sizes <= 128 for _, pattern in plan)
         assert sum(times for times, _ in plan) <= 1.15 * (sizes @ demand) / 128 + 2
+
+
+def test_small_batches_bound_the_rows_in_memory(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    earlier = spark.conf.get(name)
+    with small_batches(spark, 100):
+        sizes = spark.range(0, 1000, 1, 2).mapInPandas(lambda parts: (part.agg(["count"]) for part in parts), "id long").collect()
+    assert [row.id for row in sizes] == [100] * 10
+    assert spark.conf.get(name) == earlier
